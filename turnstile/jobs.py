@@ -274,3 +274,24 @@ def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     written = spark.read.text(path)
     return written.select(F.get_json_object("value", "$.id").alias("card_id"),
                           F.col("value").alias("doc"))
+
+
+# --- streaming ---------------------------------------------------------------
+
+def _stream_store(spark: SparkSession, data_dir: str):
+    from turnstile.streaming.ingest import SwipeStreamStore, run_swipe_stream
+    store = SwipeStreamStore(new_run_folder(spark, "stream"))
+    # The raw rows file is the stream's source; every file under the path
+    # (or matching the pattern) is one unit of arrival.
+    run_swipe_stream(spark, table_path(data_dir, "swipe_rows") + "*", store)
+    return store
+
+
+def load_swipes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Swipes stored by the streaming ingest after all available rows."""
+    return _stream_store(spark, data_dir).swipes(spark)
+
+
+def daily_poi_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day, per-attraction counts kept by the streaming ingest."""
+    return _stream_store(spark, data_dir).daily_poi_counts(spark)
