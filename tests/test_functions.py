@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from turnstile.functions import card_key, parse_day_month_year, pass_hours, poi_key, swipe_key

@@ -7,8 +7,7 @@ import io
 import pytest
 
 from turnstile import jobs
-from turnstile.operators.dedupe import keep_latest
-from turnstile.operators.validation import good_rows, judge_rows
+from turnstile.operators.validation import judge_rows, latest_good_rows
 from turnstile.plans import load, questions
 from turnstile.sources.warehouse import Warehouse
 
@@ -48,8 +47,7 @@ def test_year_filter_prunes_partitions(stored):
 
 def test_dedupe_limits_before_the_shuffle(spark, data_root):
     rows = jobs.swipe_rows(spark, f"{data_root}/sf0.001")
-    deduped = keep_latest(good_rows(judge_rows(rows)), ["source_year", "card_id", "swipe_date",
-                                                         "swipe_time"])
+    deduped = latest_good_rows(judge_rows(rows))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(deduped)

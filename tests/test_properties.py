@@ -40,7 +40,7 @@ def test_month_records_partition_the_year_records(swipes):
 
 
 def test_dedupe_is_idempotent(spark, data_root):
-    good = load.latest_good_rows(jobs.swipe_rows(spark, f"{data_root}/sf0.001"))
+    good = load.latest_rows(jobs.swipe_rows(spark, f"{data_root}/sf0.001"))
     assert compare.spark_rows(keep_latest(good, schemas.SWIPE_KEY)) == compare.spark_rows(good)
 
 

@@ -34,9 +34,7 @@ def parse_day_month_year(text: Column | str) -> Column:
         .otherwise(F.substring(text, 7, 4).try_cast("int"))
     valid = (shaped & (year >= 1) & month.between(1, 12) & (day >= 1)
              & (day <= _days_in_month(year, month)))
-    # Arguments are replaced by a safe date when invalid, so make_date never
-    # sees an impossible day even if the branch were evaluated eagerly.
-    safe = F.make_date(F.when(valid, year).otherwise(F.lit(2000)),
-                       F.when(valid, month).otherwise(F.lit(1)),
-                       F.when(valid, day).otherwise(F.lit(1)))
-    return F.when(valid, safe)
+    # A CASE branch is evaluated only for rows whose condition holds, so
+    # make_date never sees an impossible day (and common-subexpression
+    # elimination never hoists a conditional branch).
+    return F.when(valid, F.make_date(year, month, day))

@@ -14,10 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile import schemas
-from turnstile.operators.dedupe import keep_latest
 from turnstile.operators.sampling import first_rows_per_group
-from turnstile.operators.validation import good_rows, judge_rows, refused_rows, swipe_columns
+from turnstile.operators.validation import (judge_rows, latest_good_rows, refused_rows,
+                                            swipe_columns)
 from turnstile.sources.warehouse import Warehouse
 
 # Rows per file year in the small test tier.
@@ -32,15 +31,15 @@ class Loaded:
     rejected: DataFrame    # line_no, file_year, reason
 
 
-def latest_good_rows(rows: DataFrame) -> DataFrame:
+def latest_rows(rows: DataFrame) -> DataFrame:
     """Good rows, deduplicated per swipe key, with ``line_no`` still attached."""
-    return keep_latest(good_rows(judge_rows(rows)), schemas.SWIPE_KEY, "line_no")
+    return latest_good_rows(judge_rows(rows))
 
 
 def load(rows: DataFrame) -> Loaded:
     """Judge and deduplicate raw rows (lazy; nothing is written)."""
     judged = judge_rows(rows)
-    swipes = swipe_columns(keep_latest(good_rows(judged), schemas.SWIPE_KEY, "line_no"))
+    swipes = swipe_columns(latest_good_rows(judged))
     return Loaded(swipes=swipes, rejected=refused_rows(judged))
 
 
@@ -73,7 +72,7 @@ def load_summary(rows: DataFrame) -> DataFrame:
     read = judged.groupBy(F.col("file_year").alias("source_year")).agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"))
-    kept = (keep_latest(good_rows(judged), schemas.SWIPE_KEY, "line_no")
+    kept = (latest_good_rows(judged)
             .groupBy("source_year").agg(F.count(F.lit(1)).alias("swipes_kept")))
     return (read.join(kept, "source_year", "left")
             .select(F.col("source_year").cast("int"), "rows_read", "rows_rejected",

@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 
 from turnstile import schemas
 from turnstile.operators.dedupe import keep_latest
-from turnstile.operators.validation import good_rows, judge_rows, refused_rows, swipe_columns
+from turnstile.operators.validation import (judge_rows, latest_good_rows, refused_rows,
+                                            swipe_columns)
 
 
 _EPOCH = T.StructField("epoch", T.LongType())
@@ -72,7 +73,7 @@ class SwipeStreamStore:
         """Apply one micro-batch (``foreachBatch`` callback); idempotent per epoch."""
         spark = batch.sparkSession
         judged = judge_rows(batch)
-        good = keep_latest(good_rows(judged), schemas.SWIPE_KEY, "line_no")
+        good = latest_good_rows(judged)
         if self.keep_counts:
             # Cached: it feeds both the count deltas and the log. A lost
             # executor only means the batch's rows are recomputed.
