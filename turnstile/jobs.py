@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from turnstile.operators import nesting
 from turnstile.operators.covisits import card_poi_spans, pair_covisits
-from turnstile.plans import exports, layout, load, questions, redelivery, remodel
+from turnstile.plans import audit, exports, layout, load, questions, redelivery, remodel
 from turnstile.session import new_run_folder
 from turnstile.sources.files import (lines_to_fields, read_swipe_lines, read_swipe_rows,
                                      read_visit_questions, table_path)
@@ -180,6 +180,21 @@ def clustered_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.store_clustered(swipes(spark, data_dir), _warehouse(spark, "clustered"))
 
 
+def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row's date texts with the dates they parse to."""
+    return audit.normalize_dates(swipe_rows(spark, data_dir))
+
+
+def classify_card_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row's product text with the pass type it names."""
+    return audit.classify_card_type(swipe_rows(spark, data_dir))
+
+
+def known_attractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attraction names seen in any file year."""
+    return audit.known_attractions(swipes(spark, data_dir))
+
+
 def document_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every swipe with its old store keys."""
     return remodel.document_keys(swipes(spark, data_dir))

@@ -34,8 +34,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    There is no fallback to a machine-local folder: on a cluster every
-    executor must see the same path.
+    When the session names neither, the jobs store under the session's
+    table warehouse (``spark.sql.warehouse.dir``), which a cluster points at
+    shared storage for the same reason. There is never a fallback to a
+    machine-local temporary folder: every executor must see the same path.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -44,8 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_turnstile_runs"
     return root.rstrip("/")
 
 
