@@ -70,3 +70,18 @@ def test_stream_jobs_read_the_rows(spark, data_root):
     tables = f"{data_root}/sf0.001"
     want = compare.spark_rows(jobs.swipes(spark, tables))
     assert compare.spark_rows(jobs.load_swipes_stream(spark, tables)) == want
+
+
+def test_earlier_winners_read_only_touched_months(spark, scratch):
+    # Rows made up for the test: two batches in different swipe months.
+    def row(line_no, day):
+        return (line_no, 2015, day, "10:00:00", "A", "1", "C1", "01-07-15", "1", "", "24 Ore",
+                None)
+
+    store = SwipeStreamStore(f"{scratch}/store")
+    store.process_batch(spark.createDataFrame([row(1, "01-07-15")], schemas.SWIPE_ROWS), 0)
+    store.process_batch(spark.createDataFrame([row(2, "01-08-15")], schemas.SWIPE_ROWS), 1)
+    earlier = store._previous_log(spark, 2, [201508])
+    files = earlier.inputFiles()
+    assert files and all("swipe_month=201508" in f for f in files)
+    assert [r.swipe_date.month for r in earlier.collect()] == [8]

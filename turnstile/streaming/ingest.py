@@ -15,11 +15,14 @@ twice. The progress itself is kept in the stream's checkpoint.
   compared, and +1/-1 deltas per (day, attraction) are added to the
   previous counts. A replacement that moves a swipe to another day or
   attraction moves its count; a late row updates a past day.
+* The swipe log is partitioned by swipe month as well as batch, so finding
+  the previous winners of a batch's keys reads only the months the batch
+  touches, not the whole history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,8 +33,10 @@ from turnstile.operators.validation import (judge_rows, latest_good_rows, refuse
 
 
 _EPOCH = T.StructField("epoch", T.LongType())
+_MONTH = T.StructField("swipe_month", T.IntegerType())
 # Stored logs, read with fixed schemas (a log may hold no batch yet).
-SWIPE_LOG = T.StructType([T.StructField("line_no", T.LongType()), *schemas.SWIPES.fields, _EPOCH])
+SWIPE_LOG = T.StructType([T.StructField("line_no", T.LongType()), *schemas.SWIPES.fields,
+                          _MONTH, _EPOCH])
 REJECTED_LOG = T.StructType([*schemas.REJECTED_ROWS.fields, _EPOCH])
 COUNTS_LOG = T.StructType([T.StructField("swipe_date", T.DateType()),
                            T.StructField("poi_name", T.StringType()),
@@ -64,10 +69,10 @@ class SwipeStreamStore:
     # --- writing ---------------------------------------------------------
 
     @staticmethod
-    def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
+    def _write_epoch(df: DataFrame, path: str, epoch_id: int, by: tuple[str, ...] = ()) -> None:
         (df.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(path))
+         .partitionBy(*by, "epoch").parquet(path))
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """Apply one micro-batch (``foreachBatch`` callback); idempotent per epoch."""
@@ -81,17 +86,21 @@ class SwipeStreamStore:
         try:
             if self.keep_counts:
                 self._update_counts(spark, good, epoch_id)
-            self._write_epoch(good, self.swipe_log, epoch_id)
+            self._write_epoch(good.withColumn("swipe_month", swipe_month()), self.swipe_log,
+                              epoch_id, ("swipe_month",))
             self._write_epoch(refused_rows(judged), self.rejected_log, epoch_id)
         finally:
             if self.keep_counts:
                 good.unpersist()
 
-    def _previous_log(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
+    def _previous_log(self, spark: SparkSession, epoch_id: int,
+                      months: list[int]) -> DataFrame | None:
+        """Log rows of earlier batches in the given swipe months (partition-pruned)."""
         if not _exists(spark, self.swipe_log):
             return None
         log = spark.read.schema(SWIPE_LOG).parquet(self.swipe_log)
-        return log.where(F.col("epoch") < F.lit(int(epoch_id)))
+        return log.where((F.col("epoch") < F.lit(int(epoch_id)))
+                         & F.col("swipe_month").isin(months)).drop("swipe_month")
 
     def _previous_counts(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
         if not _exists(spark, self.counts_path):
@@ -102,7 +111,12 @@ class SwipeStreamStore:
 
     def _update_counts(self, spark: SparkSession, good: DataFrame, epoch_id: int) -> None:
         key = schemas.SWIPE_KEY
-        previous = self._previous_log(spark, epoch_id)
+        # The distinct swipe months of the batch: at most one value per
+        # calendar month, whatever the batch size, so this small list is the
+        # only data brought to the driver; it selects the log partitions.
+        months = [r[0] for r in good.select(swipe_month()).distinct().collect()
+                  if r[0] is not None]
+        previous = self._previous_log(spark, epoch_id, months) if months else None
         if previous is not None:
             touched = good.select(*key).distinct()
             cond = None
@@ -134,7 +148,7 @@ class SwipeStreamStore:
 
     def swipes(self, spark: SparkSession) -> DataFrame:
         """The current swipes table: latest line per swipe key over all batches."""
-        log = spark.read.schema(SWIPE_LOG).parquet(self.swipe_log).drop("epoch")
+        log = spark.read.schema(SWIPE_LOG).parquet(self.swipe_log).drop("epoch", "swipe_month")
         return swipe_columns(keep_latest(log, schemas.SWIPE_KEY, "line_no"))
 
     def rejected(self, spark: SparkSession) -> DataFrame:
@@ -150,6 +164,11 @@ class SwipeStreamStore:
             "swipe_date", "poi_name", "access_count")
 
 
+def swipe_month() -> Column:
+    """Month of the swipe as ``yyyymm`` (the swipe log's partition)."""
+    return (F.year("swipe_date") * 100 + F.month("swipe_date")).cast("int").alias("swipe_month")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
