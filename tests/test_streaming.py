@@ -1,5 +1,8 @@
 """Streaming ingest: any order and batching, stops, restarts and replays."""
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +85,9 @@ def test_earlier_winners_read_only_touched_months(spark, scratch):
     store.process_batch(spark.createDataFrame([row(1, "01-07-15")], schemas.SWIPE_ROWS), 0)
     store.process_batch(spark.createDataFrame([row(2, "01-08-15")], schemas.SWIPE_ROWS), 1)
     earlier = store._previous_log(spark, 2, [201508])
-    files = earlier.inputFiles()
-    assert files and all("swipe_month=201508" in f for f in files)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        earlier.explain("formatted")
+    filters = [ln for ln in out.getvalue().splitlines() if "PartitionFilters" in ln]
+    assert filters and "swipe_month" in filters[0] and "201508" in filters[0]
     assert [r.swipe_date.month for r in earlier.collect()] == [8]
