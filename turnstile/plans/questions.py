@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.operators.calendar import (CALENDAR_END, CALENDAR_START, build_calendar,
-                                          days_of_month, explode_days, month_bounds)
+                                          days_of_month, month_bounds)
 from turnstile.operators.covisits import (card_histories, card_poi_spans, cards_at_both,
                                           cards_at_both_per_question)
 from turnstile.operators.nesting import last_write_swipes
@@ -69,21 +69,40 @@ def daily_accesses_full_calendar(swipes: DataFrame, poi: str, year: int, month:
                     .alias("access_count")))
 
 
+def poi_day_maps(swipes: DataFrame, keep_day: Column | None = None) -> DataFrame:
+    """Every known attraction with a map from day to its swipes that day.
+
+    One row per distinct poi_name of ``swipes`` (any day, any year), so the
+    attraction list and the counts come from one aggregation of one pass
+    over the swipes. ``keep_day`` (a condition on ``swipe_date``) limits
+    which days enter the maps; an attraction with no kept day still gets a
+    row, with an empty map. A map holds at most one entry per kept day, so
+    its size is bounded by the calendar, not by the number of swipes.
+    """
+    counts = daily_poi_counts(swipes)
+    entry = F.struct("swipe_date", "access_count")
+    if keep_day is not None:
+        entry = F.when(keep_day, entry)
+    return counts.groupBy("poi_name").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("by_day"))
+
+
+def _count_on(day: Column) -> Column:
+    return F.coalesce(F.try_element_at(F.col("by_day"), day), F.lit(0)).cast("bigint")
+
+
 def daily_accesses_grid(swipes: DataFrame, start: dt.date = CALENDAR_START,
                         end: dt.date = CALENDAR_END) -> DataFrame:
     """Swipes of every attraction on every calendar day, zeros included.
 
-    The grid is generated per attraction (each name row explodes into the
-    calendar's days) and joined to the per-day counts on (name, day).
+    Each attraction row carries its day counts; it is expanded into the
+    calendar's days inside the task that holds it (no join, no second pass
+    over the swipes).
     """
-    counts = daily_poi_counts(swipes).where(
-        F.col("swipe_date").between(F.lit(start), F.lit(end)))
-    names = swipes.select("poi_name").distinct()
-    grid = explode_days(names, F.lit(start), F.lit(end))
-    joined = grid.join(counts, (grid["poi_name"].eqNullSafe(counts["poi_name"]))
-                       & (grid["date"] == counts["swipe_date"]), "left")
-    return joined.select(grid["poi_name"], grid["date"],
-                         F.coalesce(counts["access_count"], F.lit(0)).alias("access_count"))
+    first, last = F.lit(start), F.lit(end)
+    maps = poi_day_maps(swipes, F.col("swipe_date").between(first, last))
+    grid = maps.select("poi_name", "by_day", F.explode(F.sequence(first, last)).alias("date"))
+    return grid.select("poi_name", "date", _count_on(F.col("date")).alias("access_count"))
 
 
 def least_visited(swipes: DataFrame, day: dt.date) -> DataFrame:
@@ -116,15 +135,9 @@ def least_visited_every_day(swipes: DataFrame, start: dt.date = CALENDAR_START,
 def least_visited_with_zeros_every_day(swipes: DataFrame, start: dt.date = CALENDAR_START,
                                        end: dt.date = CALENDAR_END) -> DataFrame:
     """For each calendar day, the fewest-swiped attractions, unswiped ones counting 0."""
-    counts = daily_poi_counts(swipes).where(
-        F.col("swipe_date").between(F.lit(start), F.lit(end)))
-    names = swipes.select("poi_name").distinct()
-    grid = explode_days(names, F.lit(start), F.lit(end))
-    joined = grid.join(counts, (grid["poi_name"].eqNullSafe(counts["poi_name"]))
-                       & (grid["date"] == counts["swipe_date"]), "left").select(
-        grid["date"], grid["poi_name"],
-        F.coalesce(counts["access_count"], F.lit(0)).alias("access_count"))
-    return keep_min_ties(joined, "access_count", by=["date"])
+    grid = daily_accesses_grid(swipes, start, end)
+    return keep_min_ties(grid, "access_count", by=["date"]).select(
+        "date", "poi_name", "access_count")
 
 
 def cards_visiting_both(swipes: DataFrame, poi_a: str, poi_b: str) -> DataFrame:
@@ -182,24 +195,18 @@ def least_visited_batch(swipes: DataFrame, questions: DataFrame) -> DataFrame:
 def least_visited_with_zeros_batch(swipes: DataFrame, questions: DataFrame) -> DataFrame:
     """(question_id, poi_name, access_count) for every 'least_zero' question.
 
-    Every known attraction is a candidate for every question. The candidate
-    grid is generated per attraction over the span of the asked days (two
-    dates computed as a scalar subquery), kept only on asked days, and
-    joined to the per-day counts.
+    Every known attraction is a candidate for every question. The distinct
+    asked days (bounded by the question batch) form a scalar subquery;
+    each attraction row keeps its counts on those days only and is expanded
+    into them, so the candidate grid is built without a join.
     """
     asked = _questions_of(questions, "least_zero").where(F.col("day").isNotNull()) \
         .select("question_id", "day")
-    counts = daily_poi_counts(swipes)
-    names = swipes.select("poi_name").distinct()
-    span = asked.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    grid = explode_days(names, span.select("lo").scalar(), span.select("hi").scalar(), "day")
-    asked_days = asked.select("day").distinct()
-    grid = grid.join(asked_days, "day", "left_semi")
-    filled = grid.join(counts, (grid["poi_name"].eqNullSafe(counts["poi_name"]))
-                       & (grid["day"] == counts["swipe_date"]), "left").select(
-        grid["day"], grid["poi_name"],
-        F.coalesce(counts["access_count"], F.lit(0)).alias("access_count"))
-    least = keep_min_ties(filled, "access_count", by=["day"])
+    asked_days = asked.agg(F.array_sort(F.collect_set("day"))).scalar()
+    maps = poi_day_maps(swipes, F.array_contains(asked_days, F.col("swipe_date")))
+    grid = maps.select("poi_name", "by_day", F.explode(asked_days).alias("day")) \
+        .select("day", "poi_name", _count_on(F.col("day")).alias("access_count"))
+    least = keep_min_ties(grid, "access_count", by=["day"])
     return asked.join(least, "day", "inner").select("question_id", "poi_name", "access_count")
 
 
