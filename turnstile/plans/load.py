@@ -65,18 +65,23 @@ def load_summary(rows: DataFrame) -> DataFrame:
     """Per file year: rows read, rows refused, swipes kept.
 
     The difference is the number of good rows dropped as older copies of a
-    swipe key. Both counts are partial aggregates; the two small per-year
-    results are joined.
+    swipe key. One pass: rows are counted per swipe key (a hash aggregate
+    with map-side partial counts, so re-sent copies of a hot key collapse
+    before the shuffle); a key is kept when it has at least one good row.
+    Refused rows with an unreadable date group under a null date, which
+    only merges their counts. The per-year totals are a second, tiny
+    aggregate.
     """
     judged = judge_rows(rows)
-    read = judged.groupBy(F.col("file_year").alias("source_year")).agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"))
-    kept = (latest_good_rows(judged)
-            .groupBy("source_year").agg(F.count(F.lit(1)).alias("swipes_kept")))
-    return (read.join(kept, "source_year", "left")
-            .select(F.col("source_year").cast("int"), "rows_read", "rows_rejected",
-                    F.coalesce("swipes_kept", F.lit(0)).alias("swipes_kept")))
+    per_key = judged.groupBy(*[F.col(c) for c in ("file_year", "card_id", "swipe_date",
+                                                    "swipe_time")]).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("reason").isNotNull()).alias("bad"),
+        F.bool_or(F.col("reason").isNull()).alias("good"))
+    return per_key.groupBy(F.col("file_year").cast("int").alias("source_year")).agg(
+        F.sum("n").cast("bigint").alias("rows_read"),
+        F.sum("bad").cast("bigint").alias("rows_rejected"),
+        F.count_if("good").alias("swipes_kept"))
 
 
 def store_load(rows: DataFrame, warehouse: Warehouse,
