@@ -17,9 +17,14 @@ from turnstile.sources.warehouse import Warehouse
 
 
 def cluster_swipes(swipes: DataFrame) -> DataFrame:
-    """Swipes range-partitioned and sorted by (swipe_date, poi_name)."""
-    return (swipes.repartitionByRange("swipe_date", "poi_name")
-            .sortWithinPartitions("swipe_date", "poi_name"))
+    """Swipes range-partitioned and sorted by (swipe_date, poi_name).
+
+    The range key ends in card_id and swipe_time so that one very busy
+    (day, attraction) can be cut across several partitions instead of
+    landing whole in one task; files still cover narrow date ranges.
+    """
+    return (swipes.repartitionByRange("swipe_date", "poi_name", "card_id", "swipe_time")
+            .sortWithinPartitions("swipe_date", "poi_name", "card_id"))
 
 
 def store_clustered(swipes: DataFrame, warehouse: Warehouse,

@@ -97,7 +97,10 @@ def store_load(rows: DataFrame, warehouse: Warehouse,
         years = sorted({int(y) for y in years})
         rows = rows.where(F.col("file_year").isin(years))
     loaded = load(rows)
-    warehouse.replace_partitions(loaded.swipes, "swipes", "source_year", years)
+    # Sorting inside each task by year then day means one open file per task
+    # at a time and files whose date statistics are narrow (no extra shuffle).
+    swipes = loaded.swipes.sortWithinPartitions("source_year", "swipe_date", "poi_name")
+    warehouse.replace_partitions(swipes, "swipes", "source_year", years)
     warehouse.replace_partitions(loaded.rejected, "rejected", "file_year", years)
     return Loaded(swipes=stored_swipes(warehouse), rejected=stored_rejected(warehouse))
 
