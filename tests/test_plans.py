@@ -64,3 +64,17 @@ def test_no_python_in_plans(spark, data_root, name):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                         "MapInPandas", "PythonUDF"):
         assert python_node not in plan
+
+
+@pytest.mark.parametrize("name", [
+    "daily_accesses_grid", "least_visited_with_zeros_every_day",
+    "least_visited_with_zeros", "least_visited", "load_summary", "cards_visiting_both",
+    "poi_pair_covisits", "daily_accesses_batch"])
+def test_swipe_rows_are_read_once(spark, data_root, name):
+    # After the run, the adaptive plan shows every scan that executed; a
+    # second use of the same shuffle appears as a reused exchange instead.
+    df = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [ln for ln in final.splitlines() if "FileScan" in ln and "swipe_rows" in ln]
+    assert len(scans) == 1, final
