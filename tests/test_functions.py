@@ -33,6 +33,14 @@ DATES = [
     ("29-02-2000", dt.date(2000, 2, 29)),
     ("29-02-2100", None),
     ("01-07-155", None),
+    ("29-02-00", dt.date(2000, 2, 29)),
+    ("01-01-0001", dt.date(1, 1, 1)),
+    ("31/04/2019", None),
+    ("+1-01-15", None),
+    ("01-+1-15", None),
+    ("01-01-1\uff15", None),
+    ("\u0660\u0661-\u0660\u0661-\u0661\u0665", None),
+    ("01\n07\n15", dt.date(2015, 7, 1)),
     (None, None),
 ]
 

@@ -11,13 +11,6 @@ from pyspark.sql import functions as F
 DAY_MONTH_YEAR_SHAPE = r"(?s)\A[0-9]{2}.[0-9]{2}.(?:[0-9]{2}|[0-9]{4})\z"
 
 
-def _days_in_month(year: Column, month: Column) -> Column:
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-            .when(month.isin(4, 6, 9, 11), F.lit(30))
-            .otherwise(F.lit(31)))
-
-
 def parse_day_month_year(text: Column | str) -> Column:
     """Parse ``dd?MM?yy`` / ``dd?MM?yyyy`` text to a date; null if not a real date.
 
@@ -25,16 +18,17 @@ def parse_day_month_year(text: Column | str) -> Column:
     single character separates the parts. Text of another length or shape,
     an impossible day (``30-02-17``), month 0 or 13, or year 0 gives null.
     The parse never raises, so it is safe under ANSI mode.
+
+    Once the shape test has passed, the parts are plain ASCII digits, so
+    they are rearranged as ``yyyy-MM-dd`` and cast; the cast checks the
+    calendar (month length, leap years). The expression is small on
+    purpose: when a date filter is pushed below the projection that parses
+    the column, the optimizer repeats the whole expression inside the
+    filter, where common parts are not shared.
     """
     text = F.col(text) if isinstance(text, str) else text
     shaped = F.coalesce(text.rlike(DAY_MONTH_YEAR_SHAPE), F.lit(False))
-    day = F.substring(text, 1, 2).try_cast("int")
-    month = F.substring(text, 4, 2).try_cast("int")
-    year = F.when(F.length(text) == 8, F.lit(2000) + F.substring(text, 7, 2).try_cast("int")) \
-        .otherwise(F.substring(text, 7, 4).try_cast("int"))
-    valid = (shaped & (year >= 1) & month.between(1, 12) & (day >= 1)
-             & (day <= _days_in_month(year, month)))
-    # A CASE branch is evaluated only for rows whose condition holds, so
-    # make_date never sees an impossible day (and common-subexpression
-    # elimination never hoists a conditional branch).
-    return F.when(valid, F.make_date(year, month, day))
+    year = F.when(F.length(text) == 8, F.concat(F.lit("20"), F.substring(text, 7, 2))) \
+        .otherwise(F.substring(text, 7, 4))
+    iso = F.concat(year, F.lit("-"), F.substring(text, 4, 2), F.lit("-"), F.substring(text, 1, 2))
+    return F.when(shaped & (year != F.lit("0000")), iso.try_cast("date"))
