@@ -64,6 +64,18 @@ def test_selected_years_reload(spark, tables, scratch):
         load.clean_swipes(jobs.swipe_rows(spark, tables)))
 
 
+def test_selected_years_job_in_an_existing_warehouse(spark, tables, scratch):
+    wh = Warehouse(spark, scratch)
+    load.store_load(jobs.swipe_rows(spark, tables), wh)
+    before = _files(f"{scratch}/full/swipes")
+    got = jobs.load_selected_years(spark, tables, years=(2019, 2021), warehouse_root=scratch)
+    after = _files(f"{scratch}/full/swipes")
+    assert {k: v for k, v in after.items() if not k.startswith("source_year=2019")} == \
+        {k: v for k, v in before.items() if not k.startswith("source_year=2019")}
+    want = load.clean_swipes(jobs.swipe_rows(spark, tables)).where("source_year IN (2019, 2021)")
+    assert compare.spark_rows(got) == compare.spark_rows(want)
+
+
 def test_mini_tier_is_separate(spark, tables, scratch):
     wh = Warehouse(spark, scratch)
     load.store_load(jobs.swipe_rows(spark, tables), wh)

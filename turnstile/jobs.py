@@ -78,13 +78,17 @@ def load_swipes_mini(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.store_load(load.mini_rows(swipe_rows(spark, data_dir)), wh).swipes
 
 
-def load_selected_years(spark: SparkSession, data_dir: str,
-                        years=SELECTED_YEARS) -> DataFrame:
-    """Reload chosen file years into a stored table; returns those years' swipes."""
-    wh = _warehouse(spark, "load")
-    load.store_load(swipe_rows(spark, data_dir), wh)
+def load_selected_years(spark: SparkSession, data_dir: str, years=SELECTED_YEARS,
+                        warehouse_root: str | None = None) -> DataFrame:
+    """Reload chosen file years into a stored swipes table; returns those years' swipes.
+
+    Only rows of the chosen file years are read. With ``warehouse_root`` the
+    years are replaced inside that existing warehouse and every other
+    year's partition keeps its files; without it a fresh warehouse is used.
+    """
+    wh = Warehouse(spark, warehouse_root) if warehouse_root else _warehouse(spark, "load")
     stored = load.store_load(swipe_rows(spark, data_dir, years), wh, years).swipes
-    return stored.where(F.col("source_year").isin(list(years)))
+    return stored.where(F.col("source_year").isin([int(y) for y in years]))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
