@@ -105,3 +105,11 @@ def test_split_lines_of_delivered_file(spark, data_root, tables):
     got = sorted(tuple(r) for r in lines_to_fields(lines).collect())
     raw = [(r.line_no, r.file_year, r.line) for r in lines.collect()]
     assert got == sorted(brute.scan_lines(raw))
+
+
+def test_scale_conf_sizes_partitions_to_the_input():
+    from turnstile.session import TASK_BYTES, scale_conf
+    assert scale_conf(10 * 2**20)["spark.sql.shuffle.partitions"] == "200"
+    big = scale_conf(100 * 2**40)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // TASK_BYTES
+    assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(TASK_BYTES)

@@ -19,13 +19,44 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per task: input splits and post-shuffle partitions of this
+# size sort and aggregate in executor memory without heavy spilling.
+TASK_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, task_bytes: int = TASK_BYTES,
+               min_partitions: int = 200) -> dict[str, str]:
+    """Split and shuffle sizes for jobs over ``input_bytes`` of swipe rows.
+
+    The first shuffle of every job (deduplication by swipe key) carries
+    about as many bytes as the columns it reads, so the initial shuffle
+    partition count is the input size over ``task_bytes``; adaptive
+    execution then merges partitions that turn out small (after
+    aggregations) and splits skewed ones.
+    """
+    partitions = max(min_partitions, -(-int(input_bytes) // task_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(task_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * task_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "turnstile",
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+                  extra_conf: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    With ``input_bytes`` (the size of the swipe rows to process) the split
+    and shuffle sizes of ``scale_conf`` are added.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
+    sized = scale_conf(input_bytes) if input_bytes else {}
+    for key, value in {**RECOMMENDED_CONF, **sized, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
