@@ -110,6 +110,7 @@ def test_split_lines_of_delivered_file(spark, data_root, tables):
 def test_scale_conf_sizes_partitions_to_the_input():
     from turnstile.session import TASK_BYTES, scale_conf
     assert scale_conf(10 * 2**20)["spark.sql.shuffle.partitions"] == "200"
+    assert int(scale_conf(1000 * TASK_BYTES)["spark.sql.shuffle.partitions"]) == 1000
     big = scale_conf(100 * 2**40)
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // TASK_BYTES
+    assert big["spark.sql.shuffle.partitions"] == "40000"
     assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(TASK_BYTES)
