@@ -84,7 +84,7 @@ def test_earlier_winners_read_only_touched_months(spark, scratch):
     store = SwipeStreamStore(f"{scratch}/store")
     store.process_batch(spark.createDataFrame([row(1, "01-07-15")], schemas.SWIPE_ROWS), 0)
     store.process_batch(spark.createDataFrame([row(2, "01-08-15")], schemas.SWIPE_ROWS), 1)
-    earlier = store._previous_log(spark, 2, [201508])
+    earlier = store._previous_log(spark, 2, F.array(F.lit(201508)))
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         earlier.explain("formatted")

@@ -94,13 +94,18 @@ class SwipeStreamStore:
                 good.unpersist()
 
     def _previous_log(self, spark: SparkSession, epoch_id: int,
-                      months: list[int]) -> DataFrame | None:
-        """Log rows of earlier batches in the given swipe months (partition-pruned)."""
+                      months: Column) -> DataFrame | None:
+        """Log rows of earlier batches in the swipe months ``months`` (an array).
+
+        The month test is a partition filter; with ``months`` a scalar
+        subquery it is evaluated when the scan runs, so only the touched
+        months' files are read.
+        """
         if not _exists(spark, self.swipe_log):
             return None
         log = spark.read.schema(SWIPE_LOG).parquet(self.swipe_log)
         return log.where((F.col("epoch") < F.lit(int(epoch_id)))
-                         & F.col("swipe_month").isin(months)).drop("swipe_month")
+                         & F.array_contains(months, F.col("swipe_month"))).drop("swipe_month")
 
     def _previous_counts(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
         if not _exists(spark, self.counts_path):
@@ -111,12 +116,10 @@ class SwipeStreamStore:
 
     def _update_counts(self, spark: SparkSession, good: DataFrame, epoch_id: int) -> None:
         key = schemas.SWIPE_KEY
-        # The distinct swipe months of the batch: at most one value per
-        # calendar month, whatever the batch size, so this small list is the
-        # only data brought to the driver; it selects the log partitions.
-        months = [r[0] for r in good.select(swipe_month()).distinct().collect()
-                  if r[0] is not None]
-        previous = self._previous_log(spark, epoch_id, months) if months else None
+        # The distinct swipe months of the batch (one value per calendar
+        # month at most), as a scalar subquery that selects the log partitions.
+        months = good.agg(F.collect_set(swipe_month())).scalar()
+        previous = self._previous_log(spark, epoch_id, months)
         if previous is not None:
             touched = good.select(*key).distinct()
             cond = None
