@@ -23,7 +23,7 @@ from turnstile.sources.files import (lines_to_fields, read_swipe_lines, read_swi
                                      read_visit_questions, table_path)
 from turnstile.sources.warehouse import Warehouse
 
-# Example arguments of the single questions, as the old scripts ran them.
+# Default arguments of the single questions.
 EXAMPLE_POI = "Anfiteatro Maggiore"
 EXAMPLE_YEAR, EXAMPLE_MONTH = 2015, 7
 EXAMPLE_DAY = dt.date(2016, 8, 9)
@@ -200,12 +200,12 @@ def known_attractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every swipe with its old store keys."""
+    """Every swipe with its document-store keys."""
     return remodel.document_keys(swipes(spark, data_dir))
 
 
 def poi_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every (file year, attraction) with its old store key and collisions."""
+    """Every (file year, attraction) with its document-store key and collisions."""
     return remodel.poi_keys(swipes(spark, data_dir))
 
 

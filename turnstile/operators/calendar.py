@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The calendar the old store kept: every day from 2014-01-01 to 2020-12-31.
+# The calendar of the swipe data: every day from 2014-01-01 to 2020-12-31.
 CALENDAR_START = dt.date(2014, 1, 1)
 CALENDAR_END = dt.date(2020, 12, 31)
 

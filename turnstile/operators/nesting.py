@@ -61,7 +61,7 @@ def last_write_swipes(swipes: DataFrame) -> DataFrame:
 
 
 def nest_by_card_last_write(swipes: DataFrame) -> DataFrame:
-    """Per-pass records as the old store kept them (later groups overwrote earlier ones)."""
+    """Per-pass records as per-year overwrites leave them (later groups replace earlier ones)."""
     return nest_by_card(last_write_swipes(swipes))
 
 

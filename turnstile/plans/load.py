@@ -56,7 +56,7 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
 def mini_rows(rows: DataFrame, per_year: int = MINI_ROWS_PER_YEAR) -> DataFrame:
     """The first ``per_year`` rows of each file year, before any judging.
 
-    Bad rows and re-sent copies use up places, as in the old loader.
+    Bad rows and re-sent copies use up places: the cut counts file rows.
     """
     return first_rows_per_group(rows, "file_year", "line_no", per_year)
 

@@ -152,7 +152,7 @@ def cards_visiting_both(swipes: DataFrame, poi_a: str, poi_b: str) -> DataFrame:
 
 
 def cards_visiting_both_last_write(swipes: DataFrame, poi_a: str, poi_b: str) -> DataFrame:
-    """The two-attraction question over the old store's overwritten pass records."""
+    """The two-attraction question over pass records left by per-year overwrites."""
     return cards_visiting_both(last_write_swipes(swipes), poi_a, poi_b)
 
 

@@ -13,7 +13,7 @@ from turnstile.sources.warehouse import Warehouse
 
 
 def document_keys(swipes: DataFrame) -> DataFrame:
-    """Each swipe with its old store keys (swipe_key, card_key)."""
+    """Each swipe with its document-store keys (swipe_key, card_key)."""
     return swipes.select(
         "source_year", "card_id", "swipe_date", "swipe_time",
         swipe_key("card_id", "swipe_date", "swipe_time").alias("swipe_key"),
@@ -21,7 +21,7 @@ def document_keys(swipes: DataFrame) -> DataFrame:
 
 
 def poi_keys(swipes: DataFrame) -> DataFrame:
-    """Each (source_year, poi_name) with its old store key and whether that key collides.
+    """Each (source_year, poi_name) with its document-store key and whether that key collides.
 
     Names that differ only in plain spaces share a key but stay separate
     rows; ``collides`` marks them.
