@@ -138,7 +138,7 @@ def nest_by_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nest_by_card_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored per-pass records as the old per-year overwrite left them."""
+    """Stored per-pass records as a per-year overwrite leaves them."""
     return remodel.store_cards(nesting.nest_by_card_last_write(swipes(spark, data_dir)),
                                _warehouse(spark, "cards"))
 

@@ -46,7 +46,7 @@ def nest_by_card(swipes: DataFrame) -> DataFrame:
 
 
 def last_write_swipes(swipes: DataFrame) -> DataFrame:
-    """The swipes the old per-year overwrite kept for each pass.
+    """The swipes a per-year overwrite of pass records keeps for each pass.
 
     Swipes are grouped by (source_year, card_id, card_type, card_activation);
     per pass only the group with the greatest (source_year, card_activation,
