@@ -162,12 +162,30 @@ def _questions_of(questions: DataFrame, kind: str) -> DataFrame:
     return questions.where(F.col("kind") == F.lit(kind))
 
 
+def _month_number(day: Column) -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
+def _on_asked(swipes: DataFrame, asked: DataFrame, key: Column) -> DataFrame:
+    """The swipes whose ``key`` (an expression of swipe_date) is one of ``asked``'s values.
+
+    ``asked`` is a one-column DataFrame of the wanted values. They become a
+    scalar subquery (an array bounded by the question batch), and the test
+    is a plain filter on the swipe date: the date is part of the
+    deduplication key, so the optimizer pushes the filter below the
+    deduplication, and only rows of asked days are shuffled.
+    """
+    values = asked.agg(F.collect_set(asked.columns[0])).scalar()
+    return swipes.where(F.array_contains(values, key))
+
+
 def daily_accesses_batch(swipes: DataFrame, questions: DataFrame) -> DataFrame:
     """(question_id, date, access_count) for every 'daily' question.
 
-    Each question expands to the days of its month; the days are matched to
-    the per-day, per-attraction pre-aggregate, so no swipe is joined to a
-    question directly.
+    Each question expands to the days of its month; only swipes of asked
+    days are counted, and the days are matched to the per-day,
+    per-attraction pre-aggregate, so no swipe is joined to a question
+    directly.
     """
     asked = _questions_of(questions, "daily").where(
         F.col("poi_a").isNotNull() & F.col("year").between(1, 9999)
@@ -175,7 +193,8 @@ def daily_accesses_batch(swipes: DataFrame, questions: DataFrame) -> DataFrame:
     days = asked.select("question_id", "poi_a",
                         F.explode(days_of_month(F.make_date("year", "month", F.lit(1))))
                         .alias("date"))
-    counts = daily_poi_counts(swipes)
+    months = asked.select(_month_number(F.make_date("year", "month", F.lit(1))))
+    counts = daily_poi_counts(_on_asked(swipes, months, _month_number(F.col("swipe_date"))))
     joined = days.join(counts, (days["poi_a"] == counts["poi_name"])
                        & (days["date"] == counts["swipe_date"]), "left")
     return joined.select("question_id", "date",
@@ -183,10 +202,13 @@ def daily_accesses_batch(swipes: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def least_visited_batch(swipes: DataFrame, questions: DataFrame) -> DataFrame:
-    """(question_id, poi_name, access_count) for every 'least' question."""
+    """(question_id, poi_name, access_count) for every 'least' question.
+
+    Only swipes of the asked days are deduplicated and counted.
+    """
     asked = _questions_of(questions, "least").where(F.col("day").isNotNull()) \
         .select("question_id", "day")
-    counts = daily_poi_counts(swipes)
+    counts = daily_poi_counts(_on_asked(swipes, asked.select("day"), F.col("swipe_date")))
     joined = asked.join(counts, asked["day"] == counts["swipe_date"], "inner") \
         .select("question_id", "poi_name", "access_count")
     return keep_min_ties(joined, "access_count", by=["question_id"])
