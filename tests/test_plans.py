@@ -78,3 +78,18 @@ def test_swipe_rows_are_read_once(spark, data_root, name):
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     scans = [ln for ln in final.splitlines() if "FileScan" in ln and "swipe_rows" in ln]
     assert len(scans) == 1, final
+
+
+@pytest.mark.parametrize("name", ["least_visited_batch", "daily_accesses_batch"])
+def test_batch_questions_filter_days_before_the_shuffle(spark, data_root, name):
+    import re
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    sections = re.split(r"\n(?=\(\d+\) )", plan)
+    ids = {}
+    for sec in sections:
+        m = re.match(r"\((\d+)\) (\w+)", sec)
+        if m:
+            ids.setdefault(m.group(2), []).append((int(m.group(1)), sec))
+    asked = [i for i, sec in ids.get("Filter", []) if "array_contains(Subquery" in sec]
+    dedupe = [i for i, sec in ids.get("Exchange", []) if "hashpartitioning(source_year" in sec]
+    assert asked and dedupe and max(asked) < min(dedupe)
