@@ -86,8 +86,10 @@ class SwipeStreamStore:
         try:
             if self.keep_counts:
                 self._update_counts(spark, good, epoch_id)
-            self._write_epoch(good.withColumn("swipe_month", swipe_month()), self.swipe_log,
-                              epoch_id, ("swipe_month",))
+            # One file per month and batch: the batch (bounded by the trigger
+            # size) is regrouped by month before it is written.
+            by_month = good.withColumn("swipe_month", swipe_month()).repartition("swipe_month")
+            self._write_epoch(by_month, self.swipe_log, epoch_id, ("swipe_month",))
             self._write_epoch(refused_rows(judged), self.rejected_log, epoch_id)
         finally:
             if self.keep_counts:
