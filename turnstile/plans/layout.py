@@ -30,9 +30,14 @@ def cluster_swipes(swipes: DataFrame) -> DataFrame:
 def store_clustered(swipes: DataFrame, warehouse: Warehouse,
                     swipes_table: str = "swipes_clustered",
                     cards_table: str = "cards_clustered") -> DataFrame:
-    """Write the clustered swipes and pass tables; return the stored swipes."""
+    """Write the clustered swipes and pass tables; return the stored swipes.
+
+    The pass table is built from the swipes just written, so the swipes are
+    computed once and the second job starts from storage.
+    """
     warehouse.replace(cluster_swipes(swipes), swipes_table, ["source_year"])
-    cards = nest_by_card(swipes).repartitionByRange("card_id").sortWithinPartitions("card_id")
+    stored = swipe_columns(warehouse.read(swipes_table)
+                           .withColumn("source_year", F.col("source_year").cast("int")))
+    cards = nest_by_card(stored).repartitionByRange("card_id").sortWithinPartitions("card_id")
     warehouse.replace(cards, cards_table)
-    stored = warehouse.read(swipes_table)
-    return swipe_columns(stored.withColumn("source_year", F.col("source_year").cast("int")))
+    return stored
