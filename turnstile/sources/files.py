@@ -56,3 +56,27 @@ def lines_to_fields(lines: DataFrame) -> DataFrame:
              for i, name in enumerate(schemas.LINE_FIELDS)]
     return split.select("line_no", "file_year",
                         F.size("_fields").cast("int").alias("n_fields"), *named)
+
+
+# --- the same result stated in SQL (DuckDB dialect), used to test the job ---
+# Fields are taken left to right after a leading comma: a quoted run that
+# closes, a quoted run open to the line end, or plain text up to a comma.
+
+CSV_SCAN_SQL = r"""
+WITH texts AS (
+  SELECT line_no, file_year, regexp_replace(line, '\r$', '') AS text FROM swipe_lines),
+raw AS (
+  SELECT line_no, file_year,
+         regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|"(?:[^"]|"")*$|[^,]*)', 1) AS parts
+  FROM texts WHERE text <> ''),
+fields AS (
+  SELECT line_no, file_year, list_transform(parts, lambda p:
+           CASE WHEN regexp_full_match(p, '"(?:[^"]|"")*"') THEN replace(p[2:-2], '""', '"')
+                WHEN regexp_full_match(p, '"(?:[^"]|"")*') THEN replace(p[2:], '""', '"')
+                ELSE p END) AS f
+  FROM raw)
+SELECT line_no, CAST(file_year AS INTEGER) AS file_year, CAST(len(f) AS INTEGER) AS n_fields,
+       f[1] AS swipe_date, f[2] AS swipe_time, f[3] AS poi_name, f[4] AS poi_device,
+       f[5] AS card_id, f[6] AS card_activation, f[7] AS extra_6, f[8] AS extra_7,
+       f[9] AS card_type
+FROM fields"""
