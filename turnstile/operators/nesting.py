@@ -12,6 +12,16 @@ CARD_ELEMENT = ("swipe_date", "swipe_time", "poi_name")
 POI_ELEMENT = ("swipe_date", "swipe_time", "card_id", "poi_device")
 
 
+def _sort_key(values: list[Column]) -> Column:
+    # A null flag before each field makes nulls sort after every value.
+    return F.struct(*[c for i, v in enumerate(values)
+                      for c in (v.isNull().alias(f"n{i}"), v.alias(f"v{i}"))])
+
+
+def _from_sort_key(e: Column, fields: tuple[str, ...]) -> Column:
+    return F.struct(*[e[f"v{i}"].alias(f) for i, f in enumerate(fields)])
+
+
 def sorted_list(fields: tuple[str, ...]) -> Column:
     """All elements of a group as structs of ``fields``, duplicates kept, sorted.
 
@@ -20,11 +30,9 @@ def sorted_list(fields: tuple[str, ...]) -> Column:
     before each field; the flags are dropped after sorting. Everything stays
     in native, code-generated expressions.
     """
-    keyed = F.struct(*[c for i, f in enumerate(fields)
-                       for c in (F.col(f).isNull().alias(f"n{i}"), F.col(f).alias(f"v{i}"))])
+    keyed = _sort_key([F.col(f) for f in fields])
     ordered = F.array_sort(F.collect_list(keyed))
-    return F.transform(ordered, lambda e: F.struct(
-        *[e[f"v{i}"].alias(f) for i, f in enumerate(fields)]))
+    return F.transform(ordered, lambda e: _from_sort_key(e, fields))
 
 
 def _card_version() -> Column:
@@ -61,8 +69,22 @@ def last_write_swipes(swipes: DataFrame) -> DataFrame:
 
 
 def nest_by_card_last_write(swipes: DataFrame) -> DataFrame:
-    """Per-pass records as per-year overwrites leave them (later groups replace earlier ones)."""
-    return nest_by_card(last_write_swipes(swipes))
+    """Per-pass records as per-year overwrites leave them (later groups replace earlier ones).
+
+    One aggregation per pass, as for ``nest_by_card``: each element carries
+    its (source_year, card_activation, card_type) version, and only the
+    elements of the greatest version are kept and sorted.
+    """
+    version = _card_version()
+    keyed = F.struct(version.alias("ver"), _sort_key([F.col(f) for f in CARD_ELEMENT]).alias("k"))
+    per_card = swipes.groupBy("card_id").agg(F.max(version).alias("_v"),
+                                             F.collect_list(keyed).alias("_all"))
+    kept = F.filter("_all", lambda e: e["ver"].eqNullSafe(F.col("_v")))
+    ordered = F.array_sort(F.transform(kept, lambda e: e["k"]))
+    return per_card.select(
+        "card_id", F.col("_v.card_type").alias("card_type"),
+        F.col("_v.card_activation").alias("card_activation"),
+        F.transform(ordered, lambda e: _from_sort_key(e, CARD_ELEMENT)).alias("swipes"))
 
 
 def nest_by_poi(swipes: DataFrame) -> DataFrame:
