@@ -34,21 +34,6 @@ def month_bounds(year: int, month: int) -> tuple[dt.date, dt.date]:
     return dt.date(year, month, 1), dt.date(year, month, pycal.monthrange(year, month)[1])
 
 
-def month_days(spark: SparkSession, year: int, month: int) -> DataFrame:
-    """One ``date`` row per day of the month."""
-    first, last = month_bounds(year, month)
-    return days_between(spark, first, last)
-
-
 def days_of_month(first_day: Column) -> Column:
     """Array of every day of the month starting at ``first_day``."""
     return F.sequence(first_day, F.last_day(first_day))
-
-
-def explode_days(df: DataFrame, start: Column, end: Column, name: str = "date") -> DataFrame:
-    """Each row repeated once per day from ``start`` to ``end``.
-
-    Generated per row inside the tasks (no join), so a grid of entities by
-    days is built where the entity rows already are.
-    """
-    return df.withColumn(name, F.explode(F.sequence(start, end)))
