@@ -39,6 +39,18 @@ def test_month_records_partition_the_year_records(swipes):
     assert compare.spark_rows(merged) == compare.spark_rows(nesting.nest_by_poi(swipes))
 
 
+def test_month_records_partition_the_pass_records(swipes):
+    months = nesting.nest_by_card_month(swipes).collect()
+    whole = {r.card_id: r for r in nesting.nest_by_card(swipes).collect()}
+    joined = {}
+    for r in sorted(months, key=lambda r: (r.card_id, r.swipe_year, r.swipe_month)):
+        assert all(s.swipe_date.year == r.swipe_year and s.swipe_date.month == r.swipe_month
+                   for s in r.swipes)
+        joined.setdefault(r.card_id, []).extend(r.swipes)
+    assert joined.keys() == whole.keys()
+    assert all(joined[c] == list(whole[c].swipes) for c in whole)
+
+
 def test_dedupe_is_idempotent(spark, data_root):
     good = load.latest_rows(jobs.swipe_rows(spark, f"{data_root}/sf0.001"))
     assert compare.spark_rows(keep_latest(good, schemas.SWIPE_KEY)) == compare.spark_rows(good)

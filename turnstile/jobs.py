@@ -137,6 +137,12 @@ def nest_by_card(spark: SparkSession, data_dir: str) -> DataFrame:
                                _warehouse(spark, "cards"))
 
 
+def nest_by_card_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored per-pass records bounded to one swipe month each."""
+    return remodel.store_cards(nesting.nest_by_card_month(swipes(spark, data_dir)),
+                               _warehouse(spark, "cards"), "cards_by_month")
+
+
 def nest_by_card_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored per-pass records as a per-year overwrite leaves them."""
     return remodel.store_cards(nesting.nest_by_card_last_write(swipes(spark, data_dir)),

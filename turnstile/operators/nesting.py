@@ -53,6 +53,24 @@ def nest_by_card(swipes: DataFrame) -> DataFrame:
                     F.col("_v.card_activation").alias("card_activation"), "swipes"))
 
 
+def nest_by_card_month(swipes: DataFrame) -> DataFrame:
+    """One record per pass and swipe month, so no record grows with a pass's whole history.
+
+    (card_id, swipe_year, swipe_month, card_type, card_activation, swipes):
+    elements and their order are as in ``nest_by_card``, restricted to the
+    month; card_type and card_activation come from the month's swipe with
+    the greatest (source_year, card_activation, card_type). A pass used
+    all year round gets one bounded record per month instead of one record
+    holding everything.
+    """
+    return (swipes.groupBy("card_id", F.year("swipe_date").alias("swipe_year"),
+                           F.month("swipe_date").alias("swipe_month"))
+            .agg(F.max(_card_version()).alias("_v"), sorted_list(CARD_ELEMENT).alias("swipes"))
+            .select("card_id", "swipe_year", "swipe_month",
+                    F.col("_v.card_type").alias("card_type"),
+                    F.col("_v.card_activation").alias("card_activation"), "swipes"))
+
+
 def last_write_swipes(swipes: DataFrame) -> DataFrame:
     """The swipes a per-year overwrite of pass records keeps for each pass.
 
@@ -139,6 +157,14 @@ SELECT card_id, first(card_type {_VERSION_ORDER}) AS card_type,
        {_CARD_LIST} AS swipes
 FROM swipes GROUP BY card_id""")
 
+NEST_BY_CARD_MONTH_SQL = _sql(f"""
+SELECT card_id, CAST(year(swipe_date) AS INTEGER) AS swipe_year,
+       CAST(month(swipe_date) AS INTEGER) AS swipe_month,
+       first(card_type {_VERSION_ORDER}) AS card_type,
+       first(card_activation {_VERSION_ORDER}) AS card_activation,
+       {_CARD_LIST} AS swipes
+FROM swipes GROUP BY card_id, year(swipe_date), month(swipe_date)""")
+
 NEST_BY_CARD_LAST_WRITE_SQL = _sql(f"""
 , kept AS (SELECT * FROM swipes
            QUALIFY dense_rank() OVER (PARTITION BY card_id {_VERSION_ORDER}) = 1)
