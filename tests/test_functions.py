@@ -113,4 +113,6 @@ def test_scale_conf_sizes_partitions_to_the_input():
     assert int(scale_conf(1000 * TASK_BYTES)["spark.sql.shuffle.partitions"]) == 1000
     big = scale_conf(100 * 2**40)
     assert big["spark.sql.shuffle.partitions"] == "40000"
+    assert int(big["spark.sql.files.maxPartitionBytes"]) * 100_000 >= 100 * 2**40
+    assert scale_conf(10 * 2**30)["spark.sql.files.maxPartitionBytes"] == str(TASK_BYTES)
     assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(TASK_BYTES)

@@ -25,21 +25,23 @@ TASK_BYTES = 256 * 1024 * 1024
 
 
 def scale_conf(input_bytes: int, task_bytes: int = TASK_BYTES, min_partitions: int = 200,
-               max_partitions: int = 40_000) -> dict[str, str]:
+               max_partitions: int = 40_000, max_map_tasks: int = 100_000) -> dict[str, str]:
     """Split and shuffle sizes for jobs over ``input_bytes`` of swipe rows.
 
     The first shuffle of every job (deduplication by swipe key) carries
     about as many bytes as the columns it reads, so the initial shuffle
     partition count is the input size over ``task_bytes``; adaptive
     execution then merges partitions that turn out small (after
-    aggregations) and splits skewed ones. The count is capped: map tasks
-    times reduce partitions is the number of shuffle blocks, so past the
-    cap partitions grow instead (sorts and aggregates spill to disk).
+    aggregations) and splits skewed ones. Map tasks times reduce
+    partitions is the number of shuffle blocks, so both are capped: past
+    the caps, input splits and partitions grow instead (sorts and
+    aggregates spill to disk).
     """
-    partitions = min(max_partitions,
-                     max(min_partitions, -(-int(input_bytes) // task_bytes)))
+    input_bytes = int(input_bytes)
+    partitions = min(max_partitions, max(min_partitions, -(-input_bytes // task_bytes)))
+    split_bytes = max(task_bytes, -(-input_bytes // max_map_tasks))
     return {
-        "spark.sql.files.maxPartitionBytes": str(task_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
