@@ -122,9 +122,10 @@ def refresh_cards(spark: SparkSession, data_dir: str, year: int = REDELIVERED_YE
     stored = load.store_load(swipe_rows(spark, data_dir), wh).swipes
     remodel.store_cards(nesting.nest_by_card(stored), wh)
     lines = swipe_lines(spark, data_dir)
-    new = redelivery.redelivered_swipes(lines, year)
+    # The re-delivered swipes feed both the touched passes and the merge.
+    new = wh.stage(redelivery.redelivered_swipes(lines, year), "redelivered")
     touched = wh.stage(redelivery.touched_cards(stored, new, [year]), "touched_cards")
-    merged = redelivery.store_upsert(lines, wh, year).swipes
+    merged = redelivery.store_upsert(lines, wh, year, new).swipes
     refreshed = wh.stage(redelivery.refresh_cards(wh.read("cards"), merged, touched), "cards")
     return remodel.store_cards(refreshed, wh)
 
