@@ -167,13 +167,13 @@ def _month_number(day: Column) -> Column:
 
 
 def _on_asked(swipes: DataFrame, asked: DataFrame, key: Column) -> DataFrame:
-    """The swipes whose ``key`` (an expression of swipe_date) is one of ``asked``'s values.
+    """The swipes whose ``key`` is one of ``asked``'s values.
 
     ``asked`` is a one-column DataFrame of the wanted values. They become a
     scalar subquery (an array bounded by the question batch), and the test
-    is a plain filter on the swipe date: the date is part of the
-    deduplication key, so the optimizer pushes the filter below the
-    deduplication, and only rows of asked days are shuffled.
+    is a plain filter. When ``key`` depends only on the swipe date, which is
+    part of the deduplication key, the optimizer pushes the filter below
+    the deduplication, and only rows of asked days are shuffled.
     """
     values = asked.agg(F.collect_set(asked.columns[0])).scalar()
     return swipes.where(F.array_contains(values, key))
@@ -235,13 +235,17 @@ def least_visited_with_zeros_batch(swipes: DataFrame, questions: DataFrame) -> D
 def cards_visiting_both_batch(swipes: DataFrame, questions: DataFrame) -> DataFrame:
     """(question_id, card_id, swipes) for every 'both' question.
 
-    Qualifying passes are found on the per-(pass, attraction) spans; each
-    qualifying pass's history is built once, however many questions it
-    answers, and then attached to its questions.
+    Qualifying passes are found on the per-(pass, attraction) spans, built
+    only from swipes at attractions some question names (a list bounded by
+    the batch); each qualifying pass's history is built once from all its
+    swipes, however many questions it answers, and then attached to its
+    questions.
     """
     asked = _questions_of(questions, "both").where(
         F.col("poi_a").isNotNull() & F.col("poi_b").isNotNull())
-    pairs = cards_at_both_per_question(card_poi_spans(swipes), asked)
+    names = asked.select(F.explode(F.array("poi_a", "poi_b")))
+    at_asked = _on_asked(swipes, names, F.col("poi_name"))
+    pairs = cards_at_both_per_question(card_poi_spans(at_asked), asked)
     histories = card_histories(swipes, pairs)
     return (pairs.join(histories, pairs["card_id"].eqNullSafe(histories["card_id"]), "inner")
             .select("question_id", pairs["card_id"], "swipes"))
