@@ -51,6 +51,26 @@ def test_month_records_partition_the_pass_records(swipes):
     assert all(joined[c] == list(whole[c].swipes) for c in whole)
 
 
+def test_count_questions_answer_the_same_from_the_stored_counts(spark, data_root, swipes):
+    counts = questions.daily_poi_counts(swipes).cache()
+    asked = jobs.visit_questions(spark, f"{data_root}/sf0.001")
+    day = dt.date(2016, 8, 9)
+    for build in (lambda t: questions.daily_accesses(t, "Anfiteatro Maggiore", 2015, 7),
+                  lambda t: questions.daily_accesses(t, "no such place", 2013, 2),
+                  lambda t: questions.daily_accesses_full_calendar(t, "Anfiteatro Maggiore",
+                                                                   2015, 7),
+                  lambda t: questions.daily_accesses_grid(t),
+                  lambda t: questions.least_visited(t, day),
+                  lambda t: questions.least_visited_with_zeros(t, day),
+                  lambda t: questions.least_visited_with_zeros(t, dt.date(2020, 12, 25)),
+                  lambda t: questions.least_visited_every_day(t),
+                  lambda t: questions.least_visited_with_zeros_every_day(t),
+                  lambda t: questions.daily_accesses_batch(t, asked),
+                  lambda t: questions.least_visited_batch(t, asked),
+                  lambda t: questions.least_visited_with_zeros_batch(t, asked)):
+        assert compare.spark_rows(build(counts)) == compare.spark_rows(build(swipes))
+
+
 def test_dedupe_is_idempotent(spark, data_root):
     good = load.latest_rows(jobs.swipe_rows(spark, f"{data_root}/sf0.001"))
     assert compare.spark_rows(keep_latest(good, schemas.SWIPE_KEY)) == compare.spark_rows(good)

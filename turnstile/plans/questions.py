@@ -1,7 +1,11 @@
 """The visit questions: daily counts, least-visited attractions, passes seen at two.
 
 Every function takes the swipes table (any source years together) and
-typed arguments, and returns a lazy DataFrame. Names are compared exactly:
+typed arguments, and returns a lazy DataFrame. The count questions (daily
+counts and least-visited, in every form) also accept the stored per-day
+counts (``daily_poi_counts``) in place of the swipes: every swipe is in
+exactly one count, so they give the same answers from a table whose size
+is days times attractions. Names are compared exactly:
 case, spaces and Unicode form matter. Counts are swipes, not passes.
 """
 
@@ -26,8 +30,11 @@ def daily_poi_counts(swipes: DataFrame) -> DataFrame:
 
     This is the shared pre-aggregate of the count questions. Its size is
     bounded by days times attractions, however many swipes there are, and it
-    is built with map-side partial aggregation.
+    is built with map-side partial aggregation. Given the stored counts
+    themselves (a table with ``access_count``), they are used as they are.
     """
+    if "access_count" in swipes.columns:
+        return swipes.select("swipe_date", "poi_name", "access_count")
     return swipes.groupBy("swipe_date", "poi_name").agg(
         F.count(F.lit(1)).alias("access_count"))
 
@@ -44,25 +51,32 @@ def daily_accesses(swipes: DataFrame, poi: str, year: int, month: int) -> DataFr
     of the month, which bounds the broadcast side of the join.
     """
     first, last = month_bounds(year, month)
-    counts = (swipes.where((F.col("poi_name") == F.lit(poi))
-                           & F.col("swipe_date").between(F.lit(first), F.lit(last)))
-              .groupBy(F.col("swipe_date").alias("date"))
-              .agg(F.count(F.lit(1)).alias("access_count")))
+    counts = _poi_days(swipes, poi, first, last)
     days = build_calendar(_session(swipes), first, last)
     return (days.join(F.broadcast(counts), "date", "left")
             .select("date", F.coalesce("access_count", F.lit(0)).cast("bigint")
                     .alias("access_count")))
 
 
+def _poi_days(swipes: DataFrame, poi: str, first: dt.date, last: dt.date) -> DataFrame:
+    """(date, access_count) of one attraction's days in [first, last] with swipes.
+
+    The name and date tests are on the grouping keys of the counts, so the
+    optimizer applies them before the aggregation (and the date range
+    before the deduplication of raw swipes).
+    """
+    return (daily_poi_counts(swipes)
+            .where((F.col("poi_name") == F.lit(poi))
+                   & F.col("swipe_date").between(F.lit(first), F.lit(last)))
+            .select(F.col("swipe_date").alias("date"), "access_count"))
+
+
 def daily_accesses_full_calendar(swipes: DataFrame, poi: str, year: int, month: int,
                                  start: dt.date = CALENDAR_START,
                                  end: dt.date = CALENDAR_END) -> DataFrame:
     """The month's daily counts laid over every calendar day; 0 on all other days."""
     first, last = month_bounds(year, month)
-    counts = (swipes.where((F.col("poi_name") == F.lit(poi))
-                           & F.col("swipe_date").between(F.lit(first), F.lit(last)))
-              .groupBy(F.col("swipe_date").alias("date"))
-              .agg(F.count(F.lit(1)).alias("access_count")))
+    counts = _poi_days(swipes, poi, first, last)
     days = build_calendar(_session(swipes), start, end)
     return (days.join(F.broadcast(counts), "date", "left")
             .select("date", F.coalesce("access_count", F.lit(0)).cast("bigint")
@@ -107,8 +121,8 @@ def daily_accesses_grid(swipes: DataFrame, start: dt.date = CALENDAR_START,
 
 def least_visited(swipes: DataFrame, day: dt.date) -> DataFrame:
     """Attractions tied at the fewest swipes on ``day``, among those swiped that day."""
-    counts = (swipes.where(F.col("swipe_date") == F.lit(day))
-              .groupBy("poi_name").agg(F.count(F.lit(1)).alias("access_count")))
+    counts = daily_poi_counts(swipes).where(F.col("swipe_date") == F.lit(day)) \
+        .select("poi_name", "access_count")
     return keep_min_ties(counts, "access_count")
 
 
@@ -118,8 +132,9 @@ def least_visited_with_zeros(swipes: DataFrame, day: dt.date) -> DataFrame:
     One aggregation gives both the list of attractions (from all swipes) and
     each one's count that day, 0 when it was not swiped.
     """
-    counts = swipes.groupBy("poi_name").agg(
-        F.count_if(F.col("swipe_date") == F.lit(day)).alias("access_count"))
+    on_day = F.when(F.col("swipe_date") == F.lit(day), F.col("access_count"))
+    counts = daily_poi_counts(swipes).groupBy("poi_name").agg(
+        F.coalesce(F.sum(on_day), F.lit(0)).cast("bigint").alias("access_count"))
     return keep_min_ties(counts, "access_count")
 
 
