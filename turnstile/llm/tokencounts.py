@@ -54,14 +54,24 @@ class Counter:
 
     def count(self, texts: list[str | None]) -> Iterator[int]:
         """Tokens of each text; 0 for null and empty ones."""
-        for text in texts:
-            words = self.pieces.words(text)
-            new = {w for w in words if w not in self.known}
+        group: list[list[str]] = []
+        new: set[str] = set()
+
+        def done() -> Iterator[int]:
             self.known.update(self.count_words(list(new)))
-            yield sum(map(self.known.__getitem__, words))
+            for words in group:
+                yield sum(map(self.known.__getitem__, words))
             if len(self.known) > REMEMBERED:
                 self.known.clear()
 
+        for text in texts:
+            group.append(self.pieces.words(text))
+            new.update(w for w in group[-1] if w not in self.known)
+            if len(new) >= TRIE_WORDS:
+                yield from done()
+                group, new = [], set()
+        yield from done()
+
 
 @lru_cache(maxsize=1)
 def _counter(model: bytes) -> Counter:
