@@ -28,12 +28,13 @@ _EDGE = bytes(range(0x21, 0x30)) + bytes(range(0x3A, 0x41)) + bytes(range(0x5B,
 
 def features(text: str | None) -> np.ndarray:
     """Hashed slots of a text: its words without punctuation and case, their endings in
-    punctuation, and how repetitive, upper-case and symbol-rich the text is."""
+    punctuation, the starts of longer words, and how repetitive, upper-case and symbol-rich the text is."""
     data = (text or "").encode()
     words = data.split()
     distinct = set(words)
     cores = {w: w.strip(_EDGE) for w in distinct}
     found = {core.lower() for core in cores.values()}
+    found |= {b"\\3" + core[:size] for core in found if len(core) > 5 for size in (4, 5)}
     found |= {b"\\1" + w[len(w.rstrip(_EDGE)):] for w in distinct if w[-1:] in _EDGE_BYTES}
     if words:
         upper = sum(map(bytes.isupper, words)) / len(words)
@@ -49,7 +50,7 @@ _EDGE_BYTES = {bytes([b]) for b in _EDGE}
 class OrdinalModel:
     """Shared slot weights and ascending thresholds, fitted by proximal gradient steps."""
 
-    def __init__(self, rows: list[np.ndarray], grades: np.ndarray, penalty: float = 2e-4, steps: int = 400):
+    def __init__(self, rows: list[np.ndarray], grades: np.ndarray, penalty: float = 1e-3, steps: int = 300):
         self.weights = np.zeros(SLOTS, np.float32)
         self.thresholds = np.zeros(GRADES - 1)
         seen = np.bincount(grades, minlength=GRADES)
