@@ -1,7 +1,7 @@
 """The operators as stages of a corpus pipeline: documents in, documents out.
 
-Each stage takes ``(spark, docs, data_dir)`` and returns the columns of ``docs``
-for the documents it keeps.
+Each stage takes ``(spark, docs, data_dir)``. All but the last return the columns of
+``docs`` for the documents they keep.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.contamination import BROADCAST_ROWS, find_contamination
 from turnstile.llm.language import identify_language, train_language_model
+from turnstile.llm.quality import grade_texts, read_grades, train_quality_model
+from turnstile.llm.sentencepieces import decode_pieces, default_model, encode_pieces
 from turnstile.llm.simhash import simhash_groups
 from turnstile.llm.staging import small_side, stored
 
@@ -21,6 +23,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return identify_language(docs, model, docs.columns).where("lang_pred != 'und'").select(docs.columns)
 
 
+#: Least probability of the best grade with which a document is kept. Low, as a clean document lost costs more.
+KEEP_GOOD = 0.2
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop toxic and poor documents: those that are hardly ever rated good."""
+    model = train_quality_model(docs, read_grades(spark, data_dir))
+    return grade_texts(docs, model, docs.columns).where(f"p_good >= {KEEP_GOOD}").select(docs.columns)
+
+
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     first = stored(simhash_groups(docs).where("doc_id = component_id").select("doc_id").distinct(), "group-firsts")
@@ -31,3 +43,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Drop documents that hold a benchmark item."""
     found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return docs.join(small_side(found.select("doc_id").distinct(), BROADCAST_ROWS), "doc_id", "left_anti").select(docs.columns)
+
+
+def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token ids of every document, and the text they decode to; the last stage."""
+    return decode_pieces(encode_pieces(docs, default_model(), ["doc_id", "lang", "source"]), default_model())
