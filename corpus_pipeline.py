@@ -9,8 +9,10 @@ from turnstile.llm.staging import stored
 
 STAGES = [
     ("language", stages.keep_known_languages),
+    ("quality", stages.keep_good_quality),
     ("near-duplicates", stages.keep_one_per_group),
     ("benchmark", stages.drop_contaminated),
+    ("token-ids", stages.encode),
 ]
 
 
