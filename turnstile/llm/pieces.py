@@ -29,6 +29,7 @@ class Pieces:
         self.bytes = {int(self.model.id_to_piece(i)[1:-1], 16): i for i in range(self.size) if self.model.is_byte(i)}
         self.score = {piece: self.model.get_score(i) for piece, i in self.ids.items()}
         self.text = [self.model.id_to_piece(i) for i in range(self.size)]
+        self.written = [bytes([int(text[1:-1], 16)]) if self.model.is_byte(i) else text.encode() for i, text in enumerate(self.text)]
         self.longest = max(map(len, self.ids))
         #: Stands before a word's first piece, and for a character that has no piece.
         self.start, self.unknown = self.size, self.size + 1
@@ -75,6 +76,10 @@ class Pieces:
         """Ids of the UTF-8 bytes of a character without a piece; the unknown id if the model has none."""
         return [self.bytes[b] for b in text.encode()] if self.bytes else [self.model.unk_id()]
 
+    def decode(self, ids: list[int]) -> str:
+        """The text of these ids, without the blank that the model puts before every text."""
+        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace").replace(BLANK, " ").removeprefix(" ")
+
 
 @lru_cache(maxsize=1)
 def load_pieces(model: bytes) -> Pieces:

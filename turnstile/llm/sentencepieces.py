@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm.pieces import BLANK, Pieces, load_pieces
+from turnstile.llm.pieces import Pieces, load_pieces
 
 #: Characters indexed at once, and words whose ids a worker remembers; they bound its memory.
-INDEXED_CHARS = 1 << 21
-REMEMBERED = 1_000_000
+INDEXED_CHARS = 1 << 19
+REMEMBERED = 500_000
 
 
 def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
@@ -36,7 +36,7 @@ def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
         after[:-width] = rank[width:] + 1
         rank = np.unique(rank * (len(codes) + 1) + after, return_inverse=True)[1]
         width *= 2
-    return np.argsort(rank, kind="stable")
+    return np.argsort(rank, kind="stable").astype(np.int32)
 
 
 class Encoder:
@@ -45,7 +45,7 @@ class Encoder:
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
         self.names = list(pieces.ids)
-        self.found = np.array(list(pieces.ids.values()), np.int64)
+        self.found = np.array(list(pieces.ids.values()), np.int32)
         self.lengths = np.array([len(n) for n in self.names])
         self.table = np.array([[*map(ord, n), *[0] * (pieces.longest - len(n))] for n in self.names], np.int64)
         self.length_of = np.ones(pieces.size + 2, np.int64)
@@ -72,7 +72,7 @@ class Encoder:
 
     def _stable(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """``Pieces.stable`` for arrays; a table by hash remembers pair and answer."""
-        pair = before * (self.pieces.size + 2) + piece
+        pair = before.astype(np.int64) * (self.pieces.size + 2) + piece
         slot = (pair * 0x9E3779B1 >> 7) & len(self.pairs) - 1
         held = self.pairs[slot]
         missing = held >> 1 != pair
@@ -101,11 +101,12 @@ class Encoder:
         alone[firsts[1:] - 1] = False
         alone[start[self.length_of[piece] == 1]] = False
         alone = np.flatnonzero(alone)
-        start, piece = np.concatenate([start, alone]), np.concatenate([piece, np.full(len(alone), self.pieces.unknown)])
+        start = np.concatenate([start, alone.astype(np.int32)])
+        piece = np.concatenate([piece, np.full(len(alone), self.pieces.unknown, np.int32)])
 
         by_place = np.argsort(inside[start], kind="stable")
         start, piece = start[by_place], piece[by_place]
-        last = np.full(len(codes), -1, np.int64)
+        last = np.full(len(codes), -1, np.int32)
         last[firsts] = self.pieces.start
         steps = np.cumsum(np.bincount(inside[start]))
         for a, b in zip([0, *steps[:-1]], steps):
@@ -169,18 +170,6 @@ class Encoder:
                 group, new, size = [], {}, 0
         yield from done()
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of these ids, without the blank that the model puts before every text."""
-        text = b"".join(map(self._spelling().__getitem__, ids)).decode("utf-8", "replace").replace(BLANK, " ")
-        return text.removeprefix(" ")
-
-    @lru_cache(maxsize=1)
-    def _spelling(self) -> list[bytes]:
-        table = [text.encode() for text in self.pieces.text[: self.pieces.size]]
-        for byte, i in self.pieces.bytes.items():
-            table[i] = bytes([byte])
-        return table
-
 
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> Encoder:
@@ -217,8 +206,8 @@ def decode_pieces(tokens: DataFrame, model_file: str, ids: str = "token_ids", to
 
     @F.pandas_udf("string")
     def decoded(column: pd.Series) -> pd.Series:
-        encoder = _encoder(shared.value)
-        return pd.Series([encoder.decode([] if x is None else x.tolist()) for x in column], dtype=object)
+        pieces = load_pieces(shared.value)
+        return pd.Series([pieces.decode([] if x is None else x.tolist()) for x in column], dtype=object)
 
     return tokens.withColumn(to, decoded(F.col(ids)))
 
