@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.pieces import Pieces, load_pieces
 
-#: Characters indexed at once, and words whose ids a worker remembers; they bound its memory.
+#: New characters indexed at once, characters held until then, and words whose ids a worker
+#: remembers; they bound its memory.
 INDEXED_CHARS = 1 << 19
-REMEMBERED = 500_000
+HELD_CHARS = 1 << 23
+REMEMBERED = 400_000
 
 
 def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
@@ -148,7 +150,7 @@ class Encoder:
         """Ids of each text; none for null and empty ones."""
         group: list[list[str]] = []
         new: dict[str, None] = {}
-        size = 0
+        size = held = 0
 
         def done() -> Iterator[bytes]:
             if new:
@@ -161,13 +163,14 @@ class Encoder:
         for text in texts:
             words = self.pieces.words(text)
             group.append(words)
+            held += len(text or "")
             for word in words:
                 if word not in self.known and word not in new:
                     new[word] = None
                     size += len(word) + 1
-            if size >= INDEXED_CHARS:
+            if size >= INDEXED_CHARS or held >= HELD_CHARS:
                 yield from done()
-                group, new, size = [], {}, 0
+                group, new, size, held = [], {}, 0, 0
         yield from done()
 
 

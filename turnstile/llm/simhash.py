@@ -136,8 +136,8 @@ def simhash_groups(docs: DataFrame, words_per_shingle: int = 3, max_bits: int =
     distinct = cut(prints.groupBy("fp").agg(F.min("id").alias("first")))
     roots = connected_components(fingerprint_links(distinct, max_bits))
     found = distinct.join(roots, distinct.fp == roots.node, "left").select("fp", "first", F.coalesce("component", "fp").alias("root"))
-    smallest = found.groupBy("root").agg(F.min("first").alias("component_id"))
-    # Stored, so that the join with all documents can split a fingerprint that very many share.
+    # Both stored, so that the joins can split a group or a fingerprint that very many share.
+    smallest = stored(found.groupBy("root").agg(F.min("first").alias("component_id")), "fingerprint-firsts")
     groups = stored(found.join(smallest, "root").select("fp", "component_id"), "fingerprint-groups")
     return prints.join(groups, "fp").select(F.col("id").alias(key), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.llm.pieces import Pieces, load_pieces
-from turnstile.llm.sentencepieces import default_model
+from turnstile.llm.sentencepieces import HELD_CHARS, default_model
 
 #: Words whose counts a worker remembers, and new words put in one trie.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 TRIE_WORDS = 200_000
 
 
@@ -56,6 +56,7 @@ class Counter:
         """Tokens of each text; 0 for null and empty ones."""
         group: list[list[str]] = []
         new: set[str] = set()
+        held = 0
 
         def done() -> Iterator[int]:
             self.known.update(self.count_words(list(new)))
@@ -67,9 +68,10 @@ class Counter:
         for text in texts:
             group.append(self.pieces.words(text))
             new.update(w for w in group[-1] if w not in self.known)
-            if len(new) >= TRIE_WORDS:
+            held += len(text or "")
+            if len(new) >= TRIE_WORDS or held >= HELD_CHARS:
                 yield from done()
-                group, new = [], set()
+                group, new, held = [], set(), 0
         yield from done()
 
 
