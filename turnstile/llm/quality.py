@@ -48,9 +48,12 @@ _EDGE_BYTES = {bytes([b]) for b in _EDGE}
 
 
 class OrdinalModel:
-    """Shared slot weights and ascending thresholds, fitted by proximal gradient steps."""
+    """Shared slot weights and ascending thresholds, fitted by proximal gradient steps.
 
-    def __init__(self, rows: list[np.ndarray], grades: np.ndarray, penalty: float = 1e-3, steps: int = 300):
+    Each slot has its own step size, so rare slots learn as fast as common ones.
+    """
+
+    def __init__(self, rows: list[np.ndarray], grades: np.ndarray, penalty: float = 0.12, steps: int = 300):
         self.weights = np.zeros(SLOTS, np.float32)
         self.thresholds = np.zeros(GRADES - 1)
         seen = np.bincount(grades, minlength=GRADES)
@@ -61,8 +64,8 @@ class OrdinalModel:
         above = (grades[:, None] > np.arange(GRADES - 1)).astype(float)
         slots, own = np.unique(np.concatenate(rows), return_inverse=True)
         doc = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        # Slots that few documents have learn as fast as common ones.
-        rate = 2 / np.sqrt(np.maximum(np.bincount(own, weight[doc]), 1e-4))
+        # With fewer documents, chance alone makes larger slopes.
+        penalty = penalty / np.sqrt(len(rows))
         w, cut, speed = np.zeros(len(slots)), np.linspace(-1, 1, GRADES - 1), np.zeros(len(slots))
         for step in range(steps):
             total = np.bincount(doc, w[own], len(rows))
