@@ -73,17 +73,10 @@ def split_line(line):
                     break
                 buf.append(line[j])
                 j += 1
-            if closed and (j + 1 == n or line[j + 1] == ","):
-                fields.append("".join(buf))
-                i = j + 1
-            elif not closed:
-                fields.append("".join(buf))
-                i = n
-            else:
-                k = line.find(",", i)
-                k = n if k < 0 else k
-                fields.append(line[i:k])
-                i = k
+            # Text between the closing quote and the comma belongs to the field.
+            k = line.find(",", j + 1) if closed else n
+            i = n if k < 0 else k
+            fields.append("".join(buf) + line[j + 1:i])
         else:
             k = line.find(",", i)
             k = n if k < 0 else k

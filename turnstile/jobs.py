@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from turnstile.operators import nesting
 from turnstile.operators.covisits import card_poi_spans, pair_covisits
-from turnstile.plans import audit, exports, layout, load, questions, redelivery, remodel
+from turnstile.plans import audit, exports, layout, load, questions, redelivery, remodel, visits
 from turnstile.session import new_run_folder
 from turnstile.sources.files import (lines_to_fields, read_swipe_lines, read_swipe_rows,
                                      read_visit_questions, table_path)
@@ -72,6 +72,16 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_summary(swipe_rows(spark, data_dir))
 
 
+def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try to load all files with no bad row allowed; returns each year's first bad row, if any."""
+    rows = swipe_rows(spark, data_dir)
+    try:
+        load.store_strict_load(rows, _warehouse(spark, "strict"))
+    except load.RefusedRows:
+        pass  # The report says the same, as a table.
+    return load.first_refused_rows(rows)
+
+
 def load_swipes_mini(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mini tier: the first 3,000 rows of each yearly file, loaded."""
     wh = _warehouse(spark, "load").with_tier("mini")
@@ -108,6 +118,12 @@ def reload_year(spark: SparkSession, data_dir: str, year: int = REDELIVERED_YEAR
     return redelivery.store_reload_year(swipe_lines(spark, data_dir), wh, year).swipes
 
 
+def redelivery_changes(spark: SparkSession, data_dir: str, year: int = REDELIVERED_YEAR) -> DataFrame:
+    """Every swipe that the re-delivered file adds to its year, removes or changes."""
+    old = load.clean_swipes(swipe_rows(spark, data_dir, [year]))
+    return redelivery.redelivery_changes(old, redelivery.redelivered_swipes(swipe_lines(spark, data_dir), year))
+
+
 def upsert_redelivery(spark: SparkSession, data_dir: str,
                       year: int = REDELIVERED_YEAR) -> DataFrame:
     """Stored swipes after merging the re-delivered file by swipe key."""
@@ -302,11 +318,35 @@ def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.col("value").alias("doc"))
 
 
+# --- visitors ---------------------------------------------------------------
+
+def pass_validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Swipes outside their pass's validity window, per file year and attraction."""
+    return visits.pass_validity_audit(swipes(spark, data_dir))
+
+
+def daily_distinct_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct passes beside the swipes, per day and attraction."""
+    return visits.daily_distinct_passes(swipes(spark, data_dir))
+
+
+def poi_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often passes moved from one attraction to another within a day."""
+    return visits.poi_transitions(swipes(spark, data_dir))
+
+
+def poi_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored mapping of every spelling of an attraction's name to its main one."""
+    wh = _warehouse(spark, "spellings")
+    wh.replace(visits.poi_name_spellings(swipes(spark, data_dir)), "poi_name_spellings")
+    return wh.read("poi_name_spellings")
+
+
 # --- streaming ---------------------------------------------------------------
 
-def _stream_store(spark: SparkSession, data_dir: str):
+def _stream_store(spark: SparkSession, data_dir: str, keep_counts: bool):
     from turnstile.streaming.ingest import SwipeStreamStore, run_swipe_stream
-    store = SwipeStreamStore(new_run_folder(spark, "stream"))
+    store = SwipeStreamStore(new_run_folder(spark, "stream"), keep_counts)
     # The raw rows file is the stream's source; every file under the path
     # (or matching the pattern) is one unit of arrival.
     run_swipe_stream(spark, table_path(data_dir, "swipe_rows") + "*", store)
@@ -315,9 +355,9 @@ def _stream_store(spark: SparkSession, data_dir: str):
 
 def load_swipes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swipes stored by the streaming ingest after all available rows."""
-    return _stream_store(spark, data_dir).swipes(spark)
+    return _stream_store(spark, data_dir, False).swipes(spark)
 
 
 def daily_poi_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day, per-attraction counts kept by the streaming ingest."""
-    return _stream_store(spark, data_dir).daily_poi_counts(spark)
+    return _stream_store(spark, data_dir, True).daily_poi_counts(spark)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnstile import schemas
 from turnstile.operators.nesting import nest_by_card
 from turnstile.operators.validation import swipe_columns
 from turnstile.sources.warehouse import Warehouse
@@ -36,7 +37,7 @@ def store_clustered(swipes: DataFrame, warehouse: Warehouse,
     computed once and the second job starts from storage.
     """
     warehouse.replace(cluster_swipes(swipes), swipes_table, ["source_year"])
-    stored = swipe_columns(warehouse.read(swipes_table)
+    stored = swipe_columns(warehouse.read(swipes_table, schemas.SWIPES)
                            .withColumn("source_year", F.col("source_year").cast("int")))
     cards = nest_by_card(stored).repartitionByRange("card_id").sortWithinPartitions("card_id")
     warehouse.replace(cards, cards_table)

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnstile import schemas
 from turnstile.operators.sampling import first_rows_per_group
 from turnstile.operators.validation import (judge_rows, latest_good_rows, refused_rows,
                                             swipe_columns)
@@ -88,14 +89,18 @@ def store_load(rows: DataFrame, warehouse: Warehouse,
                years: Iterable[int] | None = None) -> Loaded:
     """Load raw rows and store them: swipes by source_year, quarantine by file_year.
 
-    Each loaded year is replaced whole (dynamic partition overwrite); years
-    not loaded keep their files. With ``years`` only those file years are
-    read, and a listed year without rows is emptied. Rerunning after a stop
+    Each loaded year is replaced whole in both tables, also where its rows are
+    now all good or all refused; years not loaded keep their files. With
+    ``years`` only those file years are read, and a listed year without rows is
+    emptied. Rerunning after a stop
     recomputes the same rows and rewrites the same partitions.
     """
     if years is not None:
         years = sorted({int(y) for y in years})
         rows = rows.where(F.col("file_year").isin(years))
+    elif warehouse.exists("swipes") or warehouse.exists("rejected"):
+        # One value for each yearly file.
+        years = [row.file_year for row in rows.select("file_year").distinct().collect()]
     loaded = load(rows)
     # Sorting inside each task by year then day means one open file per task
     # at a time and files whose date statistics are narrow (no extra shuffle).
@@ -105,14 +110,36 @@ def store_load(rows: DataFrame, warehouse: Warehouse,
     return Loaded(swipes=stored_swipes(warehouse), rejected=stored_rejected(warehouse))
 
 
+def first_refused_rows(rows: DataFrame) -> DataFrame:
+    """Per file year with a bad row, the first one (``line_no``) and the reason to refuse it."""
+    bad = refused_rows(judge_rows(rows)).groupBy(F.col("file_year").cast("int").alias("source_year"))
+    return bad.agg(F.min(F.struct("line_no", "reason")).alias("first")).select("source_year", "first.*")
+
+
+class RefusedRows(ValueError):
+    """A strict load met bad rows; nothing was written."""
+
+
+def store_strict_load(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store the load only if every row is good; returns the stored swipes.
+
+    All rows are judged before anything is written. Otherwise ``RefusedRows``
+    names the first bad row of each year, and the stored tables stay as they were.
+    """
+    bad = sorted(first_refused_rows(rows).collect())
+    if bad:
+        raise RefusedRows("; ".join(f"{year}: line {line} ({reason})" for year, line, reason in bad))
+    return store_load(rows, warehouse).swipes
+
+
 def stored_swipes(warehouse: Warehouse) -> DataFrame:
     """The stored swipes table, columns in table order."""
-    df = warehouse.read("swipes")
+    df = warehouse.read("swipes", schemas.SWIPES)
     return swipe_columns(df.withColumn("source_year", F.col("source_year").cast("int")))
 
 
 def stored_rejected(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read("rejected").select(
+    return warehouse.read("rejected", schemas.REJECTED_ROWS).select(
         "line_no", F.col("file_year").cast("int").alias("file_year"), "reason")
 
 
@@ -166,6 +193,10 @@ LOAD_SWIPES_SQL = SWIPES_FROM_ROWS_SQL + "SELECT * FROM swipes"
 REJECTED_ROWS_SQL = SWIPES_FROM_ROWS_SQL + """
 SELECT line_no, CAST(file_year AS INTEGER) AS file_year, reason FROM judged WHERE reason IS NOT NULL"""
 
+STRICT_LOAD_SQL = SWIPES_FROM_ROWS_SQL + """
+SELECT CAST(file_year AS INTEGER) AS source_year, min(line_no) AS line_no, arg_min(reason, line_no) AS reason
+FROM judged WHERE reason IS NOT NULL GROUP BY file_year"""
+
 LOAD_SUMMARY_SQL = SWIPES_FROM_ROWS_SQL + """
 , kept AS (SELECT source_year, count(*) AS swipes_kept FROM swipes GROUP BY source_year)
 SELECT CAST(j.file_year AS INTEGER) AS source_year, count(*) AS rows_read,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnstile import schemas
 from turnstile.functions.keys import card_key, poi_key, swipe_key
 from turnstile.operators import nesting
 from turnstile.plans.load import SWIPES_FROM_ROWS_SQL
@@ -49,7 +50,7 @@ def store_cards(cards: DataFrame, warehouse: Warehouse, table: str = "cards") ->
 def store_pois(pois: DataFrame, warehouse: Warehouse, table: str = "pois") -> DataFrame:
     """Store per-attraction records partitioned by source_year."""
     warehouse.replace(pois, table, ["source_year"])
-    stored = warehouse.read(table)
+    stored = warehouse.read(table, schemas.POIS)
     return stored.select(F.col("source_year").cast("int").alias("source_year"),
                          "poi_name", "swipes")
 

@@ -41,13 +41,15 @@ REJECTED_ROWS = T.StructType([
     T.StructField("line_no", L), T.StructField("file_year", I), T.StructField("reason", S),
 ])
 
-CARD_SWIPE = T.StructType([
-    T.StructField("swipe_date", D), T.StructField("swipe_time", S), T.StructField("poi_name", S),
-])
-POI_SWIPE = T.StructType([
+# One record per attraction and file year.
+_POI_SWIPE = T.StructType([
     T.StructField("swipe_date", D), T.StructField("swipe_time", S),
     T.StructField("card_id", S), T.StructField("poi_device", S),
 ])
+POIS = T.StructType([
+    T.StructField("source_year", I), T.StructField("poi_name", S),
+    T.StructField("swipes", T.ArrayType(_POI_SWIPE)),
+])
 
 # The nine positional fields of a swipe file line, in file order.
 LINE_FIELDS = ["swipe_date", "swipe_time", "poi_name", "poi_device", "card_id",

@@ -60,18 +60,20 @@ def lines_to_fields(lines: DataFrame) -> DataFrame:
 
 # --- the same result stated in SQL (DuckDB dialect), used to test the job ---
 # Fields are taken left to right after a leading comma: a quoted run that
-# closes, a quoted run open to the line end, or plain text up to a comma.
+# closes with what follows it, a quoted run open to the line end, or plain text up to a comma.
 
 CSV_SCAN_SQL = r"""
 WITH texts AS (
   SELECT line_no, file_year, regexp_replace(line, '\r$', '') AS text FROM swipe_lines),
 raw AS (
   SELECT line_no, file_year,
-         regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|"(?:[^"]|"")*$|[^,]*)', 1) AS parts
+         regexp_extract_all(',' || text, ',("(?:[^"]|"")*"(?:[^",][^,]*)?|"(?:[^"]|"")*$|[^,]*)', 1) AS parts
   FROM texts WHERE text <> ''),
 fields AS (
   SELECT line_no, file_year, list_transform(parts, lambda p:
-           CASE WHEN regexp_full_match(p, '"(?:[^"]|"")*"') THEN replace(p[2:-2], '""', '"')
+           CASE WHEN regexp_full_match(p, '"(?:[^"]|"")*"([^"][^,]*)?')
+                  THEN replace(regexp_extract(p, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                       || regexp_extract(p, '^"(?:[^"]|"")*"(.*)$', 1, 's')
                 WHEN regexp_full_match(p, '"(?:[^"]|"")*') THEN replace(p[2:], '""', '"')
                 ELSE p END) AS f
   FROM raw)

@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -30,6 +29,7 @@ class Warehouse:
         return f"{self.root}/{self.tier}/{table}"
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """The stored table. A partitioned table may hold no file; it then needs its ``schema``."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -86,8 +86,3 @@ class Warehouse:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(p)
         return path.getFileSystem(conf).exists(path)
-
-
-def year_values(df: DataFrame, col: str) -> DataFrame:
-    """Distinct values of a year column (small: one row per year)."""
-    return df.select(F.col(col)).distinct()

@@ -42,6 +42,9 @@ COUNTS_LOG = T.StructType([T.StructField("swipe_date", T.DateType()),
                            T.StructField("poi_name", T.StringType()),
                            T.StructField("access_count", T.LongType()), _EPOCH])
 
+# Arrived files that one micro-batch takes at most.
+MAX_FILES_PER_TRIGGER = 200
+
 
 class SwipeStreamStore:
     """The stored state of a swipe stream under ``root``."""
@@ -86,9 +89,9 @@ class SwipeStreamStore:
         try:
             if self.keep_counts:
                 self._update_counts(spark, good, epoch_id)
-            # One file per month and batch: the batch (bounded by the trigger
-            # size) is regrouped by month before it is written.
-            by_month = good.withColumn("swipe_month", swipe_month()).repartition("swipe_month")
+            # Few files per month and batch: rows are regrouped by month before
+            # they are written, and a month with many rows is split over tasks.
+            by_month = good.withColumn("swipe_month", swipe_month()).hint("rebalance", "swipe_month")
             self._write_epoch(by_month, self.swipe_log, epoch_id, ("swipe_month",))
             self._write_epoch(refused_rows(judged), self.rejected_log, epoch_id)
         finally:
@@ -139,10 +142,9 @@ class SwipeStreamStore:
         delta = delta.groupBy("swipe_date", "poi_name").agg(F.sum("d").alias("d"))
         prior = self._previous_counts(spark, epoch_id)
         if prior is not None:
-            merged = (prior.join(delta, ["swipe_date", "poi_name"], "full_outer")
-                      .select("swipe_date", "poi_name",
-                              (F.coalesce("access_count", F.lit(0))
-                               + F.coalesce("d", F.lit(0))).alias("access_count")))
+            # A grouping, unlike a join, takes null names as one attraction.
+            merged = (prior.unionByName(delta.withColumnRenamed("d", "access_count"))
+                      .groupBy("swipe_date", "poi_name").agg(F.sum("access_count").alias("access_count")))
         else:
             merged = delta.select("swipe_date", "poi_name", F.col("d").alias("access_count"))
         merged = merged.where(F.col("access_count") != 0) \
@@ -182,16 +184,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def run_swipe_stream(spark: SparkSession, source: str, store: SwipeStreamStore,
-                     max_files_per_trigger: int | None = None) -> None:
+                     max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> None:
     """Process every swipe-row file now available under ``source``, then stop.
 
     Restarting with the same store resumes from its checkpoint: files
     already committed are skipped, and a batch that was interrupted is
     replayed with the same files.
     """
-    reader = spark.readStream.schema(schemas.SWIPE_ROWS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = spark.readStream.schema(schemas.SWIPE_ROWS).option("maxFilesPerTrigger", int(max_files_per_trigger))
     query = (reader.parquet(source).writeStream
              .foreachBatch(store.process_batch)
              .option("checkpointLocation", store.checkpoint)
