@@ -164,10 +164,9 @@ class Encoder:
             words = self.pieces.words(text)
             group.append(words)
             held += len(text or "")
-            for word in words:
-                if word not in self.known and word not in new:
-                    new[word] = None
-                    size += len(word) + 1
+            for word in set(words).difference(self.known, new):
+                new[word] = None
+                size += len(word) + 1
             if size >= INDEXED_CHARS or held >= HELD_CHARS:
                 yield from done()
                 group, new, size, held = [], {}, 0, 0

@@ -67,7 +67,7 @@ class Counter:
 
         for text in texts:
             group.append(self.pieces.words(text))
-            new.update(w for w in group[-1] if w not in self.known)
+            new.update(set(group[-1]).difference(self.known))
             held += len(text or "")
             if len(new) >= TRIE_WORDS or held >= HELD_CHARS:
                 yield from done()

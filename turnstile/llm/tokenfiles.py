@@ -28,8 +28,9 @@ from turnstile.llm.staging import cut, stored
 
 #: Ids after which a block ends; a longer document has a block of its own.
 BLOCK_IDS = 1 << 20
-#: Most text chunks whose ids a worker remembers.
-REMEMBERED = 400_000
+#: Most text chunks whose ids a worker remembers, and characters that it splits at once.
+REMEMBERED = 1_000_000
+HELD_CHARS = 1 << 20
 
 BLOCKS = "part int, block int, offset long, n_tokens long, doc_ids array<long>, ends binary, width int, ids binary"
 
@@ -101,15 +102,26 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text; none for null and empty ones."""
-        for text in texts:
-            chunks = self.chunks(text or "")
-            new = list({c for c in chunks if c not in self.known})
+        group: list[list[str]] = []
+        held = 0
+
+        def done() -> Iterator[bytes]:
+            new = list(set().union(*group).difference(self.known))
             for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 self.known[chunk] = np.array(found.ids, "<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, chunks))
+            for chunks in group:
+                yield b"".join(map(self.known.__getitem__, chunks))
             if len(self.known) > REMEMBERED:
                 self.known.clear()
 
+        for text in texts:
+            group.append(self.chunks(text or ""))
+            held += len(text or "")
+            if held >= HELD_CHARS:
+                yield from done()
+                group, held = [], 0
+        yield from done()
+
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> Encoder:
