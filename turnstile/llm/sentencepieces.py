@@ -58,6 +58,8 @@ class Encoder:
     def _ranges(self, codes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First suffix that starts with each piece, and the first one after those."""
         columns = np.arange(self.pieces.longest)
+        # Suffixes at the very end are looked at beyond it.
+        codes = np.concatenate([codes, np.zeros_like(codes[: self.pieces.longest])])
         inside = columns < self.lengths[:, None]
         bounds = []
         for after in (0, 1):
