@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.operators import nesting
-from turnstile.operators.covisits import card_poi_spans, pair_covisits
+from turnstile.operators.covisits import card_histories, card_poi_spans, pair_covisits
 from turnstile.plans import audit, exports, layout, load, questions, redelivery, remodel, visits
 from turnstile.session import new_run_folder
 from turnstile.sources.files import (lines_to_fields, read_swipe_lines, read_swipe_rows,
@@ -133,36 +133,38 @@ def upsert_redelivery(spark: SparkSession, data_dir: str,
 
 
 def refresh_cards(spark: SparkSession, data_dir: str, year: int = REDELIVERED_YEAR) -> DataFrame:
-    """Stored pass records brought up to date after the re-delivery is merged."""
+    """Stored pass records brought up to date after the re-delivery is merged.
+
+    The new records are written once, as a table of their own beside the old one.
+    """
     wh = _warehouse(spark, "refresh")
     stored = load.store_load(swipe_rows(spark, data_dir), wh).swipes
-    remodel.store_cards(nesting.nest_by_card(stored), wh)
+    cards = remodel.store_cards(nesting.nest_by_card(remodel.by_pass(stored)), wh)
     lines = swipe_lines(spark, data_dir)
-    # The re-delivered swipes feed both the touched passes and the merge.
-    new = wh.stage(redelivery.redelivered_swipes(lines, year), "redelivered")
-    touched = wh.stage(redelivery.touched_cards(stored, new, [year]), "touched_cards")
-    merged = redelivery.store_upsert(lines, wh, year, new).swipes
-    refreshed = wh.stage(redelivery.refresh_cards(wh.read("cards"), merged, touched), "cards")
-    return remodel.store_cards(refreshed, wh)
+    # The re-delivered swipes feed both the merge and the choice of passes to rebuild.
+    with wh.staged(redelivery.redelivered_swipes(lines, year), "redelivered") as new:
+        merged = redelivery.store_upsert(lines, wh, year, new).swipes
+        refreshed = redelivery.refresh_cards(cards, merged, new)
+        return remodel.store_cards(remodel.by_pass(refreshed), wh, f"cards_after_{year}")
 
 
 # --- remodelling ---------------------------------------------------------------
 
 def nest_by_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored per-pass records holding all swipes of every year."""
-    return remodel.store_cards(nesting.nest_by_card(swipes(spark, data_dir)),
+    return remodel.store_cards(nesting.nest_by_card(remodel.by_pass(swipes(spark, data_dir))),
                                _warehouse(spark, "cards"))
 
 
 def nest_by_card_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored per-pass records bounded to one swipe month each."""
-    return remodel.store_cards(nesting.nest_by_card_month(swipes(spark, data_dir)),
+    return remodel.store_cards(remodel.by_pass(nesting.nest_by_card_month(swipes(spark, data_dir))),
                                _warehouse(spark, "cards"), "cards_by_month")
 
 
 def nest_by_card_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored per-pass records as a per-year overwrite leaves them."""
-    return remodel.store_cards(nesting.nest_by_card_last_write(swipes(spark, data_dir)),
+    return remodel.store_cards(nesting.nest_by_card_last_write(remodel.by_pass(swipes(spark, data_dir))),
                                _warehouse(spark, "cards"))
 
 
@@ -188,8 +190,8 @@ def unnest_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unnest_pois(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-attraction records flattened back to one row per swipe."""
-    return nesting.unnest_pois(nesting.nest_by_poi(swipes(spark, data_dir)))
+    """Per-attraction records, bounded to a month each, flattened back to one row per swipe."""
+    return nesting.unnest_pois(nesting.nest_by_poi_month(swipes(spark, data_dir)))
 
 
 def daily_poi_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,8 +307,10 @@ def cards_visiting_both_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- output ------------------------------------------------------------------------
 
 def result_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten passes of the two-attraction question."""
-    return exports.preview(cards_visiting_both(spark, data_dir), "card_id", 10)
+    """The first ten passes of the two-attraction question; only their histories are built."""
+    every = swipes(spark, data_dir)
+    first = exports.preview(questions.passes_at_both(every, EXAMPLE_POI_A, EXAMPLE_POI_B), "card_id", 10)
+    return card_histories(every, first).orderBy("card_id")
 
 
 def json_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,11 +70,33 @@ def cards_at_both_per_question(spans: DataFrame, questions: DataFrame) -> DataFr
 def card_histories(swipes: DataFrame, card_ids: DataFrame) -> DataFrame:
     """(card_id, swipes) for the given passes: all their swipes, sorted.
 
-    ``card_ids`` may repeat ids; matching is null-safe.
+    ``card_ids`` may repeat ids; a null id is an id like any other. The id is
+    wrapped in a struct, which is never null itself, so that the join and the
+    grouping share one key and the swipes are shuffled at most once.
     """
-    ids = card_ids.select("card_id").distinct()
-    chosen = swipes.join(ids, swipes["card_id"].eqNullSafe(ids["card_id"]), "left_semi")
-    return chosen.groupBy("card_id").agg(sorted_list(CARD_ELEMENT).alias("swipes"))
+    ids = card_ids.select(F.struct("card_id").alias("pass")).distinct()
+    chosen = swipes.withColumn("pass", F.struct("card_id")).join(ids, "pass", "left_semi")
+    return (chosen.groupBy("pass").agg(sorted_list(CARD_ELEMENT).alias("swipes"))
+            .select("pass.card_id", "swipes"))
+
+
+def histories_per_question(swipes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(question_id, card_id, swipes) for the given (question_id, card_id) pairs.
+
+    A pass's questions are gathered first (at most the whole batch), so its
+    history is built once and is not shuffled again to reach them.
+    """
+    asked = pairs.groupBy(F.struct("card_id").alias("pass")).agg(F.collect_list("question_id").alias("asked"))
+    chosen = swipes.withColumn("pass", F.struct("card_id")).join(asked, "pass")
+    histories = chosen.groupBy("pass").agg(sorted_list(CARD_ELEMENT).alias("swipes"), F.first("asked").alias("asked"))
+    return histories.select(F.explode("asked").alias("question_id"), "pass.card_id", "swipes")
+
+
+def cards_listed_at_both(lookup: DataFrame, poi_a: str, poi_b: str) -> DataFrame:
+    """``card_id`` of every pass that ``lookup`` (poi_name, card_id) lists at both attractions."""
+    listed = lookup.where(F.col("poi_name").isin(poi_a, poi_b)).groupBy("card_id").agg(
+        F.bool_or(F.col("poi_name") == poi_a).alias("a"), F.bool_or(F.col("poi_name") == poi_b).alias("b"))
+    return listed.where("a and b").select("card_id")
 
 
 def pair_covisits(spans: DataFrame) -> DataFrame:

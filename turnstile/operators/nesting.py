@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,8 +44,8 @@ def _card_version() -> Column:
 def nest_by_card(swipes: DataFrame) -> DataFrame:
     """One record per pass with all its swipes from every year and attraction.
 
-    One aggregation: the element list is built with map-side partial
-    aggregation and merged per pass after a single shuffle on ``card_id``.
+    One aggregation, after a single shuffle on ``card_id``, or none if the
+    swipes are already partitioned by it.
     """
     return (swipes.groupBy("card_id")
             .agg(F.max(_card_version()).alias("_v"), sorted_list(CARD_ELEMENT).alias("swipes"))
@@ -76,33 +76,18 @@ def last_write_swipes(swipes: DataFrame) -> DataFrame:
 
     Swipes are grouped by (source_year, card_id, card_type, card_activation);
     per pass only the group with the greatest (source_year, card_activation,
-    card_type) survives. The winner per pass is a partial aggregate; the
-    swipes are then matched to it with a null-safe join on ``card_id``.
+    card_type) survives, as later groups replace earlier ones. The window
+    leaves the swipes partitioned by pass, so nesting what it keeps
+    (``nest_by_card``) moves nothing again.
     """
-    winner = swipes.groupBy("card_id").agg(F.max(_card_version()).alias("_w"))
-    return (swipes.alias("s")
-            .join(winner.alias("w"), F.col("s.card_id").eqNullSafe(F.col("w.card_id")), "inner")
-            .where(_card_version() == F.col("_w"))
-            .select("s.*"))
+    newest = F.max(_card_version()).over(Window.partitionBy("card_id"))
+    return (swipes.withColumn("_newest", newest)
+            .where(_card_version().eqNullSafe(F.col("_newest"))).drop("_newest"))
 
 
 def nest_by_card_last_write(swipes: DataFrame) -> DataFrame:
-    """Per-pass records as per-year overwrites leave them (later groups replace earlier ones).
-
-    One aggregation per pass, as for ``nest_by_card``: each element carries
-    its (source_year, card_activation, card_type) version, and only the
-    elements of the greatest version are kept and sorted.
-    """
-    version = _card_version()
-    keyed = F.struct(version.alias("ver"), _sort_key([F.col(f) for f in CARD_ELEMENT]).alias("k"))
-    per_card = swipes.groupBy("card_id").agg(F.max(version).alias("_v"),
-                                             F.collect_list(keyed).alias("_all"))
-    kept = F.filter("_all", lambda e: e["ver"].eqNullSafe(F.col("_v")))
-    ordered = F.array_sort(F.transform(kept, lambda e: e["k"]))
-    return per_card.select(
-        "card_id", F.col("_v.card_type").alias("card_type"),
-        F.col("_v.card_activation").alias("card_activation"),
-        F.transform(ordered, lambda e: _from_sort_key(e, CARD_ELEMENT)).alias("swipes"))
+    """Per-pass records as per-year overwrites leave them."""
+    return nest_by_card(last_write_swipes(swipes))
 
 
 def nest_by_poi(swipes: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from turnstile import schemas
 from turnstile.operators.nesting import nest_by_card
 from turnstile.operators.validation import swipe_columns
+from turnstile.plans.remodel import by_pass, store_cards
 from turnstile.sources.warehouse import Warehouse
 
 
@@ -39,6 +40,5 @@ def store_clustered(swipes: DataFrame, warehouse: Warehouse,
     warehouse.replace(cluster_swipes(swipes), swipes_table, ["source_year"])
     stored = swipe_columns(warehouse.read(swipes_table, schemas.SWIPES)
                            .withColumn("source_year", F.col("source_year").cast("int")))
-    cards = nest_by_card(stored).repartitionByRange("card_id").sortWithinPartitions("card_id")
-    warehouse.replace(cards, cards_table)
+    store_cards(nest_by_card(by_pass(stored)), warehouse, cards_table)
     return stored

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from turnstile.operators.calendar import (CALENDAR_END, CALENDAR_START, build_calendar,
                                           days_of_month, month_bounds)
 from turnstile.operators.covisits import (card_histories, card_poi_spans, cards_at_both,
-                                          cards_at_both_per_question)
+                                          cards_at_both_per_question, cards_listed_at_both,
+                                          histories_per_question)
 from turnstile.operators.nesting import last_write_swipes
 from turnstile.operators.ties import keep_min_ties
 from turnstile.plans.load import SWIPES_FROM_ROWS_SQL as _SW
@@ -155,15 +156,29 @@ def least_visited_with_zeros_every_day(swipes: DataFrame, start: dt.date = CALEN
         "date", "poi_name", "access_count")
 
 
-def cards_visiting_both(swipes: DataFrame, poi_a: str, poi_b: str) -> DataFrame:
+def passes_at_both(swipes: DataFrame, poi_a: str, poi_b: str,
+                   lookup: DataFrame | None = None) -> DataFrame:
+    """``card_id`` of the passes swiped at both attractions at different instants.
+
+    With ``lookup``, the stored attraction-to-pass table, only swipes of
+    passes that it lists at both attractions are compared.
+    """
+    if lookup is not None:
+        listed = cards_listed_at_both(lookup, poi_a, poi_b)
+        swipes = swipes.join(listed, swipes["card_id"].eqNullSafe(listed["card_id"]), "left_semi")
+    return cards_at_both(card_poi_spans(swipes), poi_a, poi_b)
+
+
+def cards_visiting_both(swipes: DataFrame, poi_a: str, poi_b: str,
+                        lookup: DataFrame | None = None) -> DataFrame:
     """Passes swiped at both attractions at different instants, with all their swipes.
 
     (card_id, swipes): swipes is the pass's whole sorted history, from every
     year and attraction. Order of visits does not matter; with poi_a equal
     to poi_b the pass needs two swipes there at different instants.
+    ``lookup`` is as for ``passes_at_both``; the answer is the same without it.
     """
-    eligible = cards_at_both(card_poi_spans(swipes), poi_a, poi_b)
-    return card_histories(swipes, eligible)
+    return card_histories(swipes, passes_at_both(swipes, poi_a, poi_b, lookup))
 
 
 def cards_visiting_both_last_write(swipes: DataFrame, poi_a: str, poi_b: str) -> DataFrame:
@@ -261,9 +276,7 @@ def cards_visiting_both_batch(swipes: DataFrame, questions: DataFrame) -> DataFr
     names = asked.select(F.explode(F.array("poi_a", "poi_b")))
     at_asked = _on_asked(swipes, names, F.col("poi_name"))
     pairs = cards_at_both_per_question(card_poi_spans(at_asked), asked)
-    histories = card_histories(swipes, pairs)
-    return (pairs.join(histories, pairs["card_id"].eqNullSafe(histories["card_id"]), "inner")
-            .select("question_id", pairs["card_id"], "swipes"))
+    return histories_per_question(swipes, pairs)
 
 
 # --- the same results stated in SQL (DuckDB dialect), used to test the jobs ---

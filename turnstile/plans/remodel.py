@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,17 +41,41 @@ def poi_card_lookup(swipes: DataFrame) -> DataFrame:
     return swipes.select("poi_name", "card_id").distinct()
 
 
+def by_pass(rows: DataFrame) -> DataFrame:
+    """Swipes or records in ranges of card_id.
+
+    Pass records nested from swipes in this order keep it: the ranges hold
+    whole passes, so the grouping needs no shuffle of its own.
+    """
+    return rows.repartitionByRange("card_id")
+
+
 def store_cards(cards: DataFrame, warehouse: Warehouse, table: str = "cards") -> DataFrame:
-    """Store per-pass records range-clustered by card_id, so a lookup by pass
-    reads few row groups; returns the stored table."""
-    clustered = cards.repartitionByRange("card_id").sortWithinPartitions("card_id")
-    warehouse.replace(clustered, table)
-    return warehouse.read(table)
+    """Store per-pass records that are in ranges of card_id (see ``by_pass``), sorted, so a
+    lookup by pass reads few row groups; returns the stored table."""
+    warehouse.replace(cards.sortWithinPartitions("card_id"), table)
+    return warehouse.read(table, cards.schema)
 
 
 def store_pois(pois: DataFrame, warehouse: Warehouse, table: str = "pois") -> DataFrame:
     """Store per-attraction records partitioned by source_year."""
     warehouse.replace(pois, table, ["source_year"])
+    return _stored_pois(warehouse, table)
+
+
+def refresh_pois(swipes: DataFrame, warehouse: Warehouse, years: Iterable[int],
+                 table: str = "pois") -> DataFrame:
+    """Rebuild the stored per-attraction records of some file years from the swipes.
+
+    Other years keep their files; a listed year without swipes is emptied.
+    """
+    years = sorted({int(y) for y in years})
+    pois = nesting.nest_by_poi(swipes.where(F.col("source_year").isin(years)))
+    warehouse.replace_partitions(pois, table, "source_year", years)
+    return _stored_pois(warehouse, table)
+
+
+def _stored_pois(warehouse: Warehouse, table: str) -> DataFrame:
     stored = warehouse.read(table, schemas.POIS)
     return stored.select(F.col("source_year").cast("int").alias("source_year"),
                          "poi_name", "swipes")
@@ -69,10 +95,6 @@ def store_poi_card_lookup(swipes: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.read("poi_card_lookup")
 
 
-__all__ = ["document_keys", "poi_keys", "poi_card_lookup", "store_cards", "store_pois",
-           "store_daily_poi_counts", "store_poi_card_lookup", "nesting"]
-
-
 # --- the same results stated in SQL (DuckDB dialect), used to test the jobs ---
 
 DOCUMENT_KEYS_SQL = SWIPES_FROM_ROWS_SQL + """

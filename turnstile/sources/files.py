@@ -35,6 +35,23 @@ def read_swipe_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SWIPE_LINES).parquet(path)
 
 
+def read_year_files(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines of the yearly CSV files in a folder: (line_no, file_year, line).
+
+    The year is the last four digits of a file's name (``swipes_2016.csv``);
+    files named otherwise are not read. ``line_no`` is no count of lines but
+    grows with a line's place in its file: it is the place where the
+    task's part of the file begins plus the rows the task has read, and
+    a part has fewer lines than bytes. So large files are read in parallel.
+    """
+    lines = spark.read.option("pathGlobFilter", "*[0-9][0-9][0-9][0-9].csv").text(path)
+    # The lower 33 bits count the rows of a task.
+    rows_before = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    year = F.regexp_extract("_metadata.file_name", r"([0-9]{4})\.csv$", 1).cast("int")
+    return lines.select((F.col("_metadata.file_block_start") + rows_before).alias("line_no"),
+                        year.alias("file_year"), F.col("value").alias("line"))
+
+
 def read_visit_questions(spark: SparkSession, path: str) -> DataFrame:
     """A batch of visit questions."""
     return spark.read.schema(schemas.VISIT_QUESTIONS).parquet(path)

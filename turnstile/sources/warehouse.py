@@ -8,7 +8,8 @@ are partitioned by that year, so a reload replaces only its own years.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,10 +37,7 @@ class Warehouse:
         return reader.parquet(self.path(table))
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return path.getFileSystem(conf).exists(path)
+        return self._path_exists(self.path(table))
 
     def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         """Write ``df`` as the whole table, replacing what was there."""
@@ -71,18 +69,27 @@ class Warehouse:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(self.path(table)))
 
-    def stage(self, df: DataFrame, label: str) -> DataFrame:
-        """Materialise ``df`` in a fresh staging folder and read it back.
+    @contextmanager
+    def staged(self, df: DataFrame, label: str) -> Iterator[DataFrame]:
+        """``df`` computed once into a fresh staging folder, for the length of a ``with`` block.
 
-        Used before a table is overwritten with data computed from itself,
-        which Spark refuses to read and overwrite in one job.
+        Used for results that several writes need, and before a table is
+        overwritten with data computed from itself, which Spark refuses to
+        read and overwrite in one job. The folder is removed at the end, so
+        nothing that reads it may leave the block.
         """
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        try:
+            yield self.spark.read.schema(df.schema).parquet(path)
+        finally:
+            folder, files = self._file_system(path)
+            files.delete(folder, True)
 
     def _path_exists(self, p: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        return path.getFileSystem(conf).exists(path)
+        path, files = self._file_system(p)
+        return files.exists(path)
+
+    def _file_system(self, p: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p)
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
