@@ -70,10 +70,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When the session names neither, the jobs store under the session's
-    table warehouse (``spark.sql.warehouse.dir``), which a cluster points at
-    shared storage for the same reason. There is never a fallback to a
-    machine-local temporary folder: every executor must see the same path.
+    Every executor must see the same path, so a cluster has to name one; a
+    session on a single machine that names neither stores under its table
+    warehouse (``spark.sql.warehouse.dir``).
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -82,6 +81,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_turnstile_runs"
     return root.rstrip("/")
 
