@@ -7,12 +7,13 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.session import new_run_folder
+from turnstile.session import checkpoint_root, new_run_folder
 
 
 def _shared_folder(spark: SparkSession) -> None:
     """Name a checkpoint folder where the session has none (a single-machine run)."""
-    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not named and spark.sparkContext.master.startswith("local"):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="turnstile-"))
 
 
@@ -20,7 +21,7 @@ def cut(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into a reliable checkpoint that survives lost executors."""
     _shared_folder(df.sparkSession)
     if not df.sparkSession.sparkContext.getCheckpointDir():
-        df.sparkSession.sparkContext.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir"))
+        df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint()
 
 
