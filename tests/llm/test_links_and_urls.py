@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from turnstile.llm.components import connected_components
@@ -43,6 +44,19 @@ def test_vector_links_against_brute_force(spark):
     assert all((out[i].n_links, out[i].component_id, out[i].kept) == (0, i, True) for i in range(len(x), len(rows)))
 
 
+def test_links_of_a_large_group_of_near_copies(spark):
+    # Made up: a third of the vectors are near, not equal, copies of one.
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(12_000, 64))
+    x[::3] = x[0] + rng.normal(size=(4000, 64)) * 0.27 * np.linalg.norm(x[0]) / 8
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = np.array([(part @ unit.T >= 0.9).sum(1) - 1 for part in np.split(unit, 12)]).ravel()
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(len(x)), "embedding": x.tolist()}))
+    out = link_vectors(vectors).toPandas().sort_values("vec_id")
+    assert want.sum() > 10_000_000 and out.n_links.tolist() == want.tolist()
+    assert out.component_id.tolist() == [0 if i % 3 == 0 else i for i in range(len(x))]
+
+
 def test_vector_links_of_empty_and_null_rows(spark):
     schema = "vec_id long, embedding array<float>"
     assert link_vectors(spark.createDataFrame([], schema)).collect() == []

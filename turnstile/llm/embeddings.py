@@ -2,10 +2,12 @@
 
 Vectors are scaled to length one and put into inverted lists by their nearest
 coarse centre; what remains is cut into parts, and each part is coded by the
-nearest of 256 residuals. A vector looks into the lists of its nearest centres.
-There, distances to the coded vectors come from a table of its distances to the
-code words. As the error of each code is stored, no coded vector in reach is
-missed; the survivors' cosines are then computed exactly.
+nearest of 256 residuals. A vector looks into every list that can hold a link of
+it, by its distance to the centres and the radius of each list. There, distances
+to the coded vectors come from a table of its distances to the code words. As the
+error of each code is stored, no coded vector in reach is missed; the survivors'
+cosines are then computed exactly. So every link is found. Lists far from each
+other are never compared; where vectors have no clusters, most lists are.
 
 Lists are cut into blocks, so that a list that very many vectors share is worked
 on by many tasks. A task returns counts and a spanning forest of the links in its
@@ -14,7 +16,7 @@ blocks, never all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,19 +33,21 @@ from turnstile.llm.staging import stored
 FIT_VECTORS = 20_000
 PARTS = 8
 CODES = 256
-#: Lists that a vector looks into.
-PROBES = 8
-#: Vectors in a block; a task compares two blocks.
-BLOCK = 1024
+#: Vectors in a block, and in a list on average; a task compares two blocks.
+BLOCK = 2048
+#: Vectors whose distances to a block are computed at once.
+_STRIPE = 256
 _SLACK = 1e-6
 
 
-def _nearest(x: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    """Indices of the nearest centres, nearest first (ties: by index)."""
-    far = (centres * centres).sum(1) - 2 * x @ centres.T
-    if count == 1:
-        return far.argmin(1)[:, None]
-    return np.argsort(far, axis=1, kind="stable")[:, :count]
+def _squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Squared distance of each row of ``x`` to each row of ``y``."""
+    return np.maximum((x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * x @ y.T, 0)
+
+
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Index of the nearest centre (ties: the first)."""
+    return ((centres * centres).sum(1) - 2 * x @ centres.T).argmin(1)
 
 
 def _fit(x: np.ndarray, count: int, rng: np.random.Generator, steps: int = 8) -> np.ndarray:
@@ -51,7 +55,7 @@ def _fit(x: np.ndarray, count: int, rng: np.random.Generator, steps: int = 8) ->
     x = np.unique(x, axis=0)
     centres = x[rng.permutation(len(x))[:count]]
     for _ in range(steps if len(x) > count else 0):
-        own = np.concatenate([_nearest(x[i:i + 4096], centres)[:, 0] for i in range(0, len(x), 4096)])
+        own = np.concatenate([_nearest(x[i:i + 4096], centres) for i in range(0, len(x), 4096)])
         size = np.bincount(own, minlength=len(centres))
         order = np.argsort(own, kind="stable")
         filled = size > 0
@@ -70,27 +74,36 @@ class Quantiser(NamedTuple):
     def fit(cls, x: np.ndarray, lists: int) -> "Quantiser":
         rng = np.random.default_rng(7)
         centres = _fit(x, lists, rng)
-        rest = x - centres[_nearest(x, centres)[:, 0]]
+        rest = x - centres[_nearest(x, centres)]
         return cls(centres, [_fit(part, CODES, rng) for part in np.array_split(rest, min(PARTS, x.shape[1]), axis=1)])
 
     def parts(self, x: np.ndarray) -> list[np.ndarray]:
         return np.array_split(x, len(self.words), axis=1)
 
-    def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Nearest lists (the first is the vector's own), part codes, and the length of the coding error."""
-        probes = _nearest(x, self.centres, min(PROBES, len(self.centres)))
-        rest = self.parts(x - self.centres[probes[:, 0]])
-        codes = np.hstack([_nearest(part, words) for part, words in zip(rest, self.words)])
-        error = sum(((part - words[code]) ** 2).sum(1) for part, words, code in zip(rest, self.words, codes.T))
-        return probes, codes.astype(np.uint8), np.sqrt(error)
+    def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each vector's list, distance to its centre, part codes, and the length of the coding error."""
+        own = _nearest(x, self.centres)
+        rest = x - self.centres[own]
+        codes = np.stack([_nearest(part, words) for part, words in zip(self.parts(rest), self.words)], axis=1)
+        error = sum(((part - words[code]) ** 2).sum(1) for part, words, code in zip(self.parts(rest), self.words, codes.T))
+        return own, np.sqrt((rest * rest).sum(1)), codes.astype(np.uint8), np.sqrt(error)
+
+    def in_reach(self, x: np.ndarray, own: np.ndarray, radii: np.ndarray, reach: float) -> np.ndarray:
+        """Whether each list can hold a vector within ``reach`` of each of ``x``.
+
+        It can't if its centre is further away than ``reach`` and the list's radius,
+        or if the plane between that centre and the vector's own one is out of reach.
+        """
+        far = _squares(x, self.centres)
+        beyond = far - np.take_along_axis(far, own[:, None], 1)
+        return (np.sqrt(far) <= reach + radii + _SLACK) & (beyond <= 2 * reach * np.sqrt(_squares(self.centres[own], self.centres)) + _SLACK)
 
     def distances(self, x: np.ndarray, own: int, codes: np.ndarray) -> np.ndarray:
         """Distance of each vector to each coded member of list ``own``, by table look-up."""
-        total = np.zeros((len(x), len(codes)))
+        total = np.zeros((len(codes), len(x)))
         for part, words, code in zip(self.parts(x - self.centres[own]), self.words, codes.T):
-            table = (part * part).sum(1)[:, None] - 2 * part @ words.T + (words * words).sum(1)
-            total += table[:, code]
-        return np.sqrt(np.maximum(total, 0))
+            total += _squares(words, part)[code]
+        return np.sqrt(total).T
 
 
 def _units(vectors: list[list[float] | None], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,26 +119,34 @@ def _units(vectors: list[list[float] | None], size: int) -> tuple[np.ndarray, np
     return good, x[finite]
 
 
-def _matrix(column: pd.Series, size: int) -> np.ndarray:
+def _reach(cosine: float) -> float:
+    """Largest distance of two vectors of length one with at least this cosine."""
+    return float(np.sqrt(max(0.0, 2 - 2 * cosine)))
+
+
+def _matrix(column: Iterable[bytes], size: int) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.float64).reshape(-1, size)
 
 
 def _links(a: pd.DataFrame, b: pd.DataFrame, quantiser: Quantiser, cosine: float) -> pd.DataFrame:
     """Links between a block of a list's visitors and a block of its members.
 
-    A link that both ends would find is counted where the smaller row number
-    visits. Each row of the result is a vector with its number of links, and the
-    smallest row number that it is joined with in these blocks.
+    Two vectors of the same list visit each other; their link is counted where the
+    smaller row number visits. Each row of the result is a vector with its number
+    of links, and the smallest row number that it is joined with in these blocks.
     """
     size, own = quantiser.centres.shape[1], int(b["list"].iloc[0])
     x, y, i, j = _matrix(a["x"], size), _matrix(b["x"], size), a["row"].to_numpy(), b["row"].to_numpy()
-    near = quantiser.distances(x, own, np.frombuffer(b"".join(b["codes"]), np.uint8).reshape(len(b), -1))
-    left, right = np.nonzero(near <= np.sqrt(max(0.0, 2 - 2 * cosine)) + b["error"].to_numpy() + _SLACK)
-    returns = (np.array(b["probes"].tolist())[right] == a["own"].to_numpy()[left, None]).any(1)
-    counts = (i[left] != j[right]) & (~returns | (i[left] < j[right]))
-    left, right = left[counts], right[counts]
-    exact = np.concatenate([[], *((x[left[k:k + 65536]] * y[right[k:k + 65536]]).sum(1) for k in range(0, len(left), 65536))])
-    left, right = left[exact >= cosine], right[exact >= cosine]
+    codes = np.frombuffer(b"".join(b["codes"]), np.uint8).reshape(len(b), -1)
+    reach = _reach(cosine) + b["error"].to_numpy() + _SLACK
+    pairs = []
+    for k in range(0, len(x), _STRIPE):
+        near = quantiser.distances(x[k:k + _STRIPE], own, codes) <= reach
+        left, right = np.flatnonzero(near.any(1)) + k, np.flatnonzero(near.any(0))
+        linked = (x[left] @ y[right].T >= cosine) & ((a["own"].to_numpy()[left] != own)[:, None] | (i[left, None] < j[right]))
+        at = np.nonzero(linked)
+        pairs.append((left[at[0]], right[at[1]]))
+    left, right = map(np.concatenate, zip(*pairs))
     rows, ends = np.unique(np.concatenate([i[left], j[right]]), return_inverse=True)
     left, right = ends[: len(left)], ends[len(left):]
     joined, before = np.arange(len(rows)), None
@@ -154,28 +175,44 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", v
     size, total = sizes
     sample = rows.where(F.pmod(F.xxhash64("row"), F.lit(1 << 30)) * float(total) < FIT_VECTORS * float(1 << 30)).select("v").toArrow()
     _, x = _units(sample["v"].to_pylist(), size)
-    quantiser = Quantiser.fit(x if len(x) else np.eye(1, size), int(np.ceil(np.sqrt(total))))
+    quantiser = Quantiser.fit(x if len(x) else np.eye(1, size), -(-total // BLOCK))
     shared = spark.sparkContext.broadcast(quantiser)
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good, x = _units(batch.column(1).to_pylist(), size)
             if len(x):
-                probes, codes, error = shared.value.encode(x)
+                own, far, codes, error = shared.value.encode(x)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).filter(pa.array(good)), pa.array([v.tobytes() for v in x], pa.binary()), pa.array(probes[:, 0].astype(np.int32)),
-                     pa.array(probes.astype(np.int32).tolist(), pa.list_(pa.int32())), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error)],
-                    ["row", "x", "own", "probes", "codes", "error"])
-
-    index = stored(rows.select("row", "v").mapInArrow(coded, "row long, x binary, own int, probes array<int>, codes binary, error double"), "vector-codes")
+                    [batch.column(0).filter(pa.array(good)), pa.array([v.tobytes() for v in x], pa.binary()), pa.array(own.astype(np.int32)),
+                     pa.array(far), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error)],
+                    ["row", "x", "own", "far", "codes", "error"])
+
+    index = stored(rows.select("row", "v").mapInArrow(coded, "row long, x binary, own int, far double, codes binary, error double"), "vector-codes")
+    members = index.groupBy(F.col("own").alias("list")).agg(F.count("*").alias("members"), F.max("far").alias("radius"))
+    radii = np.full(len(quantiser.centres), -np.inf)
+    for row in members.collect():
+        radii[row.list] = row.radius
+
+    def visiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, len(whole), _STRIPE):
+                batch = whole.slice(k, _STRIPE)
+                own = batch.column(2).to_numpy()
+                near = shared.value.in_reach(_matrix(batch.column(1).to_pylist(), size), own, radii, _reach(cosine))
+                # Both ends of a link reach each other's list; the one in the earlier list visits.
+                near &= np.arange(len(radii)) >= own[:, None]
+                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *near.sum(1)]), pa.int32()), pa.array(np.nonzero(near)[1], pa.int32()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["row", "x", "own", "lists"])
+
+    visitors = index.select("row", "x", "own").mapInArrow(visiting, "row long, x binary, own int, lists array<int>")
     # Blocks by hash: as many in each list as its members, and its visitors, need.
     blocks = lambda of: F.ceil(F.col(of) / BLOCK).cast("int")
-    members = index.groupBy(F.col("own").alias("list")).agg(F.count("*").alias("members"))
-    visits = index.select(F.explode("probes").alias("list")).groupBy("list").agg(F.count("*").alias("visitors"))
+    visits = visitors.select(F.explode("lists").alias("list")).groupBy("list").agg(F.count("*").alias("visitors"))
     lists = F.broadcast(members.join(visits, "list").select("list", blocks("members").alias("mb"), blocks("visitors").alias("vb")))
     place = lambda of: F.pmod(F.xxhash64("row"), F.col(of)).cast("int")
     every = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
-    asks = index.select("row", "x", "own", F.explode("probes").alias("list")).join(lists, "list").select("*", place("vb").alias("v"), every("mb").alias("m"))
+    asks = visitors.select("row", "x", "own", F.explode("lists").alias("list")).join(lists, "list").select("*", place("vb").alias("v"), every("mb").alias("m"))
     # Columns named anew, as the two sides of a cogroup may share none.
     held = index.select(*(F.col(c).alias(c) for c in index.columns), F.col("own").alias("list")).join(lists, "list").select("*", place("mb").alias("m"), every("vb").alias("v"))
 
