@@ -164,6 +164,14 @@ def test_language_model_counts_and_chances(spark, texts):
         assert row.base_score == pytest.approx(base) and row.score < 0 and np.isfinite(row.score)
 
 
+def test_contexts_come_from_all_training_texts(spark):
+    lines = [prose(6) for _ in range(9000)] + [prose(6)] * 3000
+    docs = table(spark, lines).selectExpr("text", "doc_id % 5 = 1 held_out")
+    count = Counter(w.encode() for i, line in enumerate(lines) if i % 5 != 1 for w in line.split())
+    top = sorted(count, key=lambda w: (-count[w], w))[:languagemodel.MARKERS]
+    assert set(languagemodel._choose_contexts(docs)) == set(top)
+
+
 def test_spelling_chances_add_up():
     rng = np.random.default_rng(1)
     codes = np.array([32 << 16 | 32 << 8 | 97, 32 << 16 | 97 << 8 | 98, 97 << 16 | 98 << 8 | 32])
