@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from turnstile.llm import contamination, language, languagemodel, quality, sentencepieces, simhash, tokencounts, tokenfiles
+from turnstile.llm import contamination, language, languagemodel, quality, sentencepieces, simhash, stages, tokencounts, tokenfiles
 
 DOC = "doc_id long, text string, lang string, score string, id string"
 RANDOM = random.Random(5)
@@ -139,6 +139,14 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= row.score <= 1 for row in odd)
 
 
+def test_language_stage_keeps_what_it_can_tell(spark):
+    # Made up: the last four texts are symbols with one letter, another script, no letter and null.
+    lines = [prose(30) for _ in range(60)] + ["### 12 $$ " * 20 + "q", "все люди рождаются свободными " * 4, "12 34", None]
+    kept = lambda langs: [row.doc_id for row in by_id(stages.keep_known_languages(spark, table(spark, lines, langs), ""))]
+    assert kept(["en"] * 60 + [None] * 4) == list(range(60))
+    assert kept([None] * 64) == list(range(62))
+
+
 def test_quality_of_held_out_texts(spark):
     # "vile", "nasty" and "###" stand for what makes a text toxic or poor.
     grades = [i % 3 for i in range(450)]

@@ -28,6 +28,11 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
 SLOTS = 1 << 12
+#: Least cosine between the trigrams of a text and of a language. Low, as short and
+#: repetitive texts are far from the average too.
+LIKENESS = 0.05
+#: Texts from which a language must be learnt before a text can be found unlike it.
+PROFILE_TEXTS = 20
 #: Characters that are scored at once; bounds a task's memory beside its longest text.
 BLOCK_CHARS = 1 << 20
 _LETTER = np.array([chr(i).isalpha() for i in range(0x110000)])
@@ -98,6 +103,9 @@ class LanguageModel:
         rows = np.array(rows, np.float32).reshape(len(self.pairs), SLOTS + 1)
         self.weights, self.bias = np.ascontiguousarray(rows[:, :SLOTS]), rows[:, SLOTS]
         self.family_pairs = len(self.families) * (len(self.families) - 1) // 2
+        means = {code: x[langs == code].mean(0) for code in set(langs) if (langs == code).sum() >= PROFILE_TEXTS}
+        self.profiled = set(means)
+        self.profiles = np.array([mean / max(1e-9, np.linalg.norm(mean)) for mean in means.values()]).reshape(-1, SLOTS)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and confidence (0 to 1) of each text; ``und``, 0 without letters."""
@@ -114,6 +122,19 @@ class LanguageModel:
                 scores.append(score)
         return langs, scores
 
+    def recognise(self, texts: list[str | None]) -> list[bool]:
+        """Whether each text has letters, and trigrams like those of any language learnt.
+
+        If too little was learnt of its predicted language to tell, letters are enough.
+        """
+        langs, known = iter(self.predict(texts)[0]), []
+        for group in _blocks(texts):
+            slots, sizes = _trigrams(group)
+            for own, lang in zip(np.split(slots, np.cumsum(sizes)[:-1]), langs):
+                counts = np.bincount(own, minlength=SLOTS).astype(np.float32)
+                known.append(len(own) > 0 and (lang not in self.profiled or bool((self.profiles @ counts).max() >= LIKENESS * np.linalg.norm(counts))))
+        return known
+
     @staticmethod
     def _means(weights: np.ndarray, slots: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         if not len(slots):
@@ -203,6 +224,17 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str], te
     return rows.mapInArrow(predicted, schema).toDF(*keep, "lang_pred", "score")
 
 
+def recognised(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in a language that ``model`` recognises."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.recognise(batch[text].to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 4 = 2"
 
 

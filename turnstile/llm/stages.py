@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.llm.contamination import BROADCAST_ROWS, find_contamination
-from turnstile.llm.language import identify_language, train_language_model
+from turnstile.llm.language import recognised, train_language_model
 from turnstile.llm.quality import grade_texts, read_grades, train_quality_model
 from turnstile.llm.sentencepieces import decode_pieces, default_model, encode_pieces
 from turnstile.llm.simhash import simhash_groups
@@ -18,9 +18,12 @@ from turnstile.llm.staging import small_side, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without letters."""
-    model = train_language_model(docs)
-    return identify_language(docs, model, docs.columns).where("lang_pred != 'und'").select(docs.columns)
+    """Drop documents in which no language can be told.
+
+    These are null texts, texts without letters, and texts unlike the labelled
+    documents of every language. Without labels, all texts with letters stay.
+    """
+    return recognised(docs, train_language_model(docs))
 
 
 #: Least probability of the best grade with which a document is kept. Low, as a clean document lost costs more.
