@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("swipe_rows", "swipe_lines", "visit_questions")
+TABLES = ("swipe_rows", "swipe_lines", "swipe_arrivals", "visit_questions")
 
 
 def data_root() -> str:

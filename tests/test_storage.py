@@ -125,3 +125,25 @@ def test_preview_is_subset(spark, tables):
     preview = compare.spark_rows(jobs.result_preview(spark, tables))
     assert sum(preview.values()) == min(10, sum(full.values()))
     assert not preview - full
+
+
+def test_a_year_stays_readable_until_its_new_rows_are_written(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    years = lambda *rows: spark.createDataFrame(list(rows), "n int, y int")
+    wh.replace_partitions(years((1, 2015), (2, 2016)), "t", "y")
+    stored = lambda: sorted(tuple(r) for r in wh.read("t", years((1, 1)).schema).collect())
+    with pytest.raises(Exception, match="stopped on the way"):
+        wh.replace_partitions(years((3, 2015)).withColumn("n", F.raise_error(F.lit("stopped on the way")).cast("int")), "t", "y", [2015, 2016])
+    assert stored() == [(1, 2015), (2, 2016)]
+    wh.replace_partitions(years((3, 2015)), "t", "y", [2015, 2016])
+    assert stored() == [(3, 2015)]
+
+
+def test_lookups_by_day_and_by_pass_skip_most_files(spark, data_root, scratch):
+    stored = layout.store_by_day_and_pass(jobs.swipes(spark, f"{data_root}/sf0.01"), Warehouse(spark, scratch), files=64)
+    spans = stored.groupBy(F.input_file_name()).agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("swipe_date", "card_id") for f in (F.min, F.max))).cache()
+    assert spans.count() > 50
+    for column in ("swipe_date", "card_id"):
+        values = [r[0] for r in stored.where("card_id not like 'GRP%'").select(column).distinct().orderBy(F.xxhash64(column)).limit(20).collect()]
+        read = sum(spans.where(F.lit(v).between(F.col(f"min_{column}"), F.col(f"max_{column}"))).count() for v in values)
+        assert read / len(values) < 16

@@ -1,7 +1,9 @@
 """Streaming ingest: any order and batching, stops, restarts and replays."""
 
 import contextlib
+import datetime as dt
 import io
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from turnstile import jobs, schemas
 from turnstile.plans import load
 from turnstile.plans.questions import daily_poi_counts
 from turnstile.streaming import SwipeStreamStore, run_swipe_stream
+from turnstile.streaming.sessions import ARRIVED_ROWS, SessionStreamStore, run_session_stream
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +94,35 @@ def test_earlier_winners_read_only_touched_months(spark, scratch):
     filters = [ln for ln in out.getvalue().splitlines() if "PartitionFilters" in ln]
     assert filters and "swipe_month" in filters[0] and "201508" in filters[0]
     assert [r.swipe_date.month for r in earlier.collect()] == [8]
+
+
+def test_outings_with_late_rows_and_restarts(spark, scratch):
+    # Swipes and arrivals made up for the test: a late row joins two outings, another comes too late.
+    at = lambda day, hour, minute=0: dt.datetime(2015, 7, day, hour, minute)
+    row = lambda line, swiped, arrived, poi, card="C1": (
+        line, 2015, swiped.strftime("%d-%m-%y"), swiped.strftime("%H:%M:%S"), poi, "1", card, "01-07-15", "", "", "24 Ore", None, arrived)
+    days = [[row(1, at(1, 9), at(1, 23), "A"), row(2, at(1, 13), at(1, 23), "B"), row(3, at(1, 9), at(1, 23), "A", "C2")],
+            [row(4, at(1, 11), at(4, 23), "A"), row(5, at(1, 9), at(4, 23), "C"), row(6, at(9, 9), at(4, 23), "A")],
+            [row(7, at(1, 15), at(8, 16), "C"), row(8, at(8, 9), at(8, 16), "B"), row(9, at(8, 11, 1), at(8, 16), "B")],
+            [row(10, at(30, 9), at(30, 23), "B", "C3")]]
+
+    def feed(store, batches, source, first=0):
+        for number, rows in enumerate(batches, first):
+            spark.createDataFrame(rows, ARRIVED_ROWS).coalesce(1).write.parquet(f"{source}/{number}")
+            for name in os.listdir(f"{source}/{number}"):
+                os.utime(f"{source}/{number}/{name}", (1.6e9 + number, 1.6e9 + number))
+        run_session_stream(spark, f"{source}/*", store, 1)
+
+    want = {("C1", at(1, 9), at(1, 13), 3, 3), ("C2", at(1, 9), at(1, 9), 1, 1), ("C1", at(8, 9), at(8, 9), 1, 1),
+            ("C1", at(8, 11, 1), at(8, 11, 1), 1, 1), ("C3", at(30, 9), at(30, 9), 1, 1)}
+    once, often = SessionStreamStore(f"{scratch}/once"), SessionStreamStore(f"{scratch}/often")
+    feed(once, days, f"{scratch}/a")
+    for number, batch in enumerate(days):
+        feed(often, [batch], f"{scratch}/b", number)
+    for store in (once, often):
+        found = [tuple(r) for r in store.sessions(spark).collect()]
+        assert len(found) == len(want) and set(found) == want
+        assert {r.line_no for r in store.late_rows(spark).collect()} == {6, 7}
+    # The last batch again, as after a stop before it was noted as finished.
+    often.process_batch(spark.createDataFrame(days[3], ARRIVED_ROWS), 3)
+    assert {tuple(r) for r in often.sessions(spark).collect()} == want

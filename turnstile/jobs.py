@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from turnstile.operators import nesting
 from turnstile.operators.covisits import card_histories, card_poi_spans, pair_covisits
-from turnstile.plans import audit, exports, layout, load, questions, redelivery, remodel, visits
+from turnstile.plans import (audit, exports, layout, ledger, load, passes, questions, redelivery, remodel, routes,
+                             trends, visits)
 from turnstile.session import new_run_folder
-from turnstile.sources.files import (lines_to_fields, read_swipe_lines, read_swipe_rows,
+from turnstile.sources.files import (lines_to_fields, read_swipe_arrivals, read_swipe_lines, read_swipe_rows,
                                      read_visit_questions, table_path)
 from turnstile.sources.warehouse import Warehouse
 
@@ -46,6 +47,10 @@ def visit_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_visit_questions(spark, table_path(data_dir, "visit_questions"))
 
 
+def swipe_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_swipe_arrivals(spark, table_path(data_dir, "swipe_arrivals"))
+
+
 def swipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned swipes, computed from the raw rows."""
     return load.clean_swipes(swipe_rows(spark, data_dir))
@@ -64,7 +69,7 @@ def load_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine of refused rows, with reasons."""
-    return load.store_load(swipe_rows(spark, data_dir), _warehouse(spark, "load")).rejected
+    return load.store_rejected(swipe_rows(spark, data_dir), _warehouse(spark, "load"))
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +129,11 @@ def redelivery_changes(spark: SparkSession, data_dir: str, year: int = REDELIVER
     return redelivery.redelivery_changes(old, redelivery.redelivered_swipes(swipe_lines(spark, data_dir), year))
 
 
+def redelivery_corrections(spark: SparkSession, data_dir: str, year: int = REDELIVERED_YEAR) -> DataFrame:
+    """Removed swipes of the re-delivered year with the added ones that correct their time."""
+    return redelivery.redelivery_corrections(redelivery_changes(spark, data_dir, year))
+
+
 def upsert_redelivery(spark: SparkSession, data_dir: str,
                       year: int = REDELIVERED_YEAR) -> DataFrame:
     """Stored swipes after merging the re-delivered file by swipe key."""
@@ -174,6 +184,13 @@ def nest_by_poi(spark: SparkSession, data_dir: str) -> DataFrame:
                               _warehouse(spark, "pois"))
 
 
+def refresh_pois(spark: SparkSession, data_dir: str, year: int = REDELIVERED_YEAR) -> DataFrame:
+    """Stored per-attraction records after one file year is delivered anew; other years keep their files."""
+    wh = _warehouse(spark, "pois")
+    remodel.store_pois(nesting.nest_by_poi(load.store_load(swipe_rows(spark, data_dir), wh).swipes), wh)
+    return remodel.refresh_pois(redelivery.store_reload_year(swipe_lines(spark, data_dir), wh, year).swipes, wh, [year])
+
+
 def nest_by_poi_swipe_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-attraction records keyed by the swipe's own year."""
     return nesting.nest_by_poi_swipe_year(swipes(spark, data_dir))
@@ -185,8 +202,9 @@ def nest_by_poi_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unnest_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-pass records flattened back to one row per swipe."""
-    return nesting.unnest_cards(nesting.nest_by_card(swipes(spark, data_dir)))
+    """Per-pass records, bounded to a month each, flattened back to one row per swipe."""
+    every = swipes(spark, data_dir)
+    return nesting.unnest_cards(nesting.with_pass_version(nesting.nest_by_card_month(every), every))
 
 
 def unnest_pois(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +227,16 @@ def clustered_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.store_clustered(swipes(spark, data_dir), _warehouse(spark, "clustered"))
 
 
+def swipes_by_day_and_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Swipes stored so that look-ups by day and by pass both read few files."""
+    return layout.store_by_day_and_pass(swipes(spark, data_dir), _warehouse(spark, "clustered"))
+
+
+def upload_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each upload changed in the stored swipes."""
+    return ledger.store_uploads(swipe_rows(spark, data_dir), swipe_arrivals(spark, data_dir), _warehouse(spark, "uploads"))
+
+
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row's date texts with the dates they parse to."""
     return audit.normalize_dates(swipe_rows(spark, data_dir))
@@ -346,6 +374,41 @@ def poi_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("poi_name_spellings")
 
 
+def active_passes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid passes, and those of them in use, per day and pass type."""
+    return passes.active_passes_per_day(swipes(spark, data_dir))
+
+
+def pass_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of each pass's type and activation."""
+    return passes.pass_versions(swipes(spark, data_dir))
+
+
+def distinct_passes_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different passes per attraction and range of months, from the stored daily sketches."""
+    return passes.distinct_passes_by_month_range(passes.store_pass_sketches(swipes(spark, data_dir), _warehouse(spark, "sketches")))
+
+
+def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of attractions that at least one in 200 passes visit in that order."""
+    return routes.frequent_routes(swipes(spark, data_dir), _warehouse(spark, "routes"))
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with far more or fewer swipes at an attraction than usual."""
+    return trends.unusual_days(swipes(spark, data_dir))
+
+
+def daily_count_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon after each day its swipes were known."""
+    return trends.daily_count_completeness(swipe_rows(spark, data_dir), swipe_arrivals(spark, data_dir))
+
+
+def visit_forecast(spark: SparkSession, data_dir: str, year: int = REDELIVERED_YEAR) -> DataFrame:
+    """Swipes expected per attraction and day of a year, beside the true ones."""
+    return trends.visit_forecast(swipes(spark, data_dir), year)
+
+
 # --- streaming ---------------------------------------------------------------
 
 def _stream_store(spark: SparkSession, data_dir: str, keep_counts: bool):

@@ -53,6 +53,16 @@ def nest_by_card(swipes: DataFrame) -> DataFrame:
                     F.col("_v.card_activation").alias("card_activation"), "swipes"))
 
 
+def with_pass_version(records: DataFrame, swipes: DataFrame) -> DataFrame:
+    """Bounded pass records with the type and activation that the whole pass has in ``nest_by_card``.
+
+    The id is wrapped in a struct, which is never null itself, so a null id is an id like any other.
+    """
+    versions = swipes.groupBy(F.struct("card_id").alias("pass")).agg(F.max(_card_version()).alias("_v"))
+    found = records.drop("card_type", "card_activation").withColumn("pass", F.struct("card_id")).join(versions, "pass")
+    return found.drop("pass").withColumns({"card_type": F.col("_v.card_type"), "card_activation": F.col("_v.card_activation")}).drop("_v")
+
+
 def nest_by_card_month(swipes: DataFrame) -> DataFrame:
     """One record per pass and swipe month, so no record grows with a pass's whole history.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from turnstile.operators.dedupe import keep_latest
 REASONS = ["short_row", "bad_swipe_date", "bad_activation_date", "unknown_card_type"]
 
 
-def judge_rows(rows: DataFrame) -> DataFrame:
+def judge_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The rows with parsed swipe columns plus ``reason`` (null for a good row).
 
     Output: ``line_no``, ``file_year``, the swipes table columns (dates
@@ -22,7 +24,7 @@ def judge_rows(rows: DataFrame) -> DataFrame:
     A row is short when its ninth field (``card_type``) is missing; its dates
     must be real ``dd?MM?yy``/``dd?MM?yyyy`` dates; its product text must
     name a 24, 48 or 72 hour pass. The first failing test gives the reason.
-    Text fields are kept verbatim.
+    Text fields are kept verbatim. Columns named in ``keep`` are passed on.
     """
     swipe_day = parse_day_month_year(F.col("swipe_date"))
     activation_day = parse_day_month_year(F.col("card_activation"))
@@ -35,7 +37,7 @@ def judge_rows(rows: DataFrame) -> DataFrame:
         "poi_name", "poi_device",
         swipe_day.alias("swipe_date"),
         "swipe_time",
-        F.col("card_type").isNull().alias("_short"),
+        F.col("card_type").isNull().alias("_short"), *keep,
     )
     reason = (F.when(F.col("_short"), F.lit(REASONS[0]))
               .when(F.col("swipe_date").isNull(), F.lit(REASONS[1]))

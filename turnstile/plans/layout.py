@@ -29,6 +29,44 @@ def cluster_swipes(swipes: DataFrame) -> DataFrame:
             .sortWithinPartitions("swipe_date", "poi_name", "card_id"))
 
 
+#: Days and passes are each cut into 2^6 slices with about as many swipes.
+SLICE_BITS = 6
+
+
+def _below(column: str):
+    return lambda cut: cut < F.col(column)
+
+
+def by_day_and_pass(swipes: DataFrame, files: int | None = None) -> DataFrame:
+    """Swipes in an order that keeps both near days and near pass ids together.
+
+    Days and pass ids are cut into slices of about equal weight, and the bits of both slice numbers
+    are interleaved. Each range of the resulting key is a block of neighbouring days and passes,
+    so a look-up by either skips most files. Trailing keys let a busy block be cut further.
+    """
+    # The first seven bytes of a pass id, as a number that sorts like the text.
+    start = F.rpad(F.substring(F.hex(F.encode(F.coalesce("card_id", F.lit("")), "UTF-8")), 1, 14), 14, "0")
+    placed = swipes.withColumns({"day": F.unix_date("swipe_date").cast("long"), "pass": F.conv(start, 16, 10).cast("long")})
+    cuts = [i / (1 << SLICE_BITS) for i in range(1, 1 << SLICE_BITS)]
+    bounds = placed.agg(*(F.percentile_approx(c, cuts, 10_000).alias(c) for c in ("day", "pass")))
+    placed = placed.withColumns({f"{c}_cuts": bounds.select(c).scalar() for c in ("day", "pass")})
+    # The slice of a value: how many cuts lie below it.
+    placed = placed.withColumns({c: F.size(F.filter(f"{c}_cuts", _below(c))) for c in ("day", "pass")})
+    bit = lambda name, i, to: F.shiftleft(F.shiftright(name, i).bitwiseAND(F.lit(1)), to)
+    key = sum((bit("day", i, 2 * i + 1) + bit("pass", i, 2 * i) for i in range(SLICE_BITS)), F.lit(0))
+    ranged = placed.withColumn("key", key)
+    order = ["key", "card_id", "swipe_date", "swipe_time"]
+    ranged = ranged.repartitionByRange(files, *order) if files else ranged.repartitionByRange(*order)
+    return swipe_columns(ranged.sortWithinPartitions(*order))
+
+
+def store_by_day_and_pass(swipes: DataFrame, warehouse: Warehouse, files: int | None = None,
+                          table: str = "swipes_by_day_and_pass") -> DataFrame:
+    """One stored table that serves look-ups by day and by pass; returns it."""
+    warehouse.replace(by_day_and_pass(swipes, files), table)
+    return warehouse.read(table, schemas.SWIPES)
+
+
 def store_clustered(swipes: DataFrame, warehouse: Warehouse,
                     swipes_table: str = "swipes_clustered",
                     cards_table: str = "cards_clustered") -> DataFrame:

@@ -110,6 +110,13 @@ def store_load(rows: DataFrame, warehouse: Warehouse,
     return Loaded(swipes=stored_swipes(warehouse), rejected=stored_rejected(warehouse))
 
 
+def store_rejected(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store only the quarantine of the raw rows; no swipe is deduplicated or written."""
+    years = [row.file_year for row in rows.select("file_year").distinct().collect()] if warehouse.exists("rejected") else None
+    warehouse.replace_partitions(rejected_rows(rows), "rejected", "file_year", years)
+    return stored_rejected(warehouse)
+
+
 def first_refused_rows(rows: DataFrame) -> DataFrame:
     """Per file year with a bad row, the first one (``line_no``) and the reason to refuse it."""
     bad = refused_rows(judge_rows(rows)).groupBy(F.col("file_year").cast("int").alias("source_year"))

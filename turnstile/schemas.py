@@ -19,6 +19,11 @@ SWIPE_LINES = T.StructType([
     T.StructField("line_no", L), T.StructField("file_year", I), T.StructField("line", S),
 ])
 
+# When each row of the yearly files arrived, and in which upload.
+SWIPE_ARRIVALS = T.StructType([
+    T.StructField("line_no", L), T.StructField("upload_id", L), T.StructField("arrived_at", T.TimestampNTZType()),
+])
+
 # A batch of visit questions.
 VISIT_QUESTIONS = T.StructType([
     T.StructField("question_id", L), T.StructField("kind", S),

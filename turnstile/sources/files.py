@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from turnstile import schemas
 from turnstile.functions.csvline import split_csv_line, strip_line_end
+from turnstile.operators.records import whole_records
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,21 +36,25 @@ def read_swipe_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SWIPE_LINES).parquet(path)
 
 
-def read_year_files(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines of the yearly CSV files in a folder: (line_no, file_year, line).
+def read_swipe_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """When each swipe row arrived, and in which upload."""
+    return spark.read.schema(schemas.SWIPE_ARRIVALS).parquet(path)
+
+
+def read_year_files(spark: SparkSession, path: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Records of the yearly CSV files in a folder: (line_no, file_year, line).
 
     The year is the last four digits of a file's name (``swipes_2016.csv``);
-    files named otherwise are not read. ``line_no`` is no count of lines but
-    grows with a line's place in its file: it is the place where the
-    task's part of the file begins plus the rows the task has read, and
-    a part has fewer lines than bytes. So large files are read in parallel.
+    files named otherwise, or of other years than ``years``, are not read. Large files
+    are read in parallel. A record is a line, or several if a quoted field holds line
+    breaks. ``line_no`` is no count but grows with a record's place in its file.
     """
-    lines = spark.read.option("pathGlobFilter", "*[0-9][0-9][0-9][0-9].csv").text(path)
-    # The lower 33 bits count the rows of a task.
-    rows_before = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    year = F.regexp_extract("_metadata.file_name", r"([0-9]{4})\.csv$", 1).cast("int")
-    return lines.select((F.col("_metadata.file_block_start") + rows_before).alias("line_no"),
-                        year.alias("file_year"), F.col("value").alias("line"))
+    named = "[0-9][0-9][0-9][0-9]" if years is None else "{" + ",".join(f"{int(y):04d}" for y in years) + "}"
+    lines = spark.read.option("pathGlobFilter", f"*{named}.csv").option("lineSep", "\n").text(path)
+    records = whole_records(lines.select(
+        F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line")))
+    return records.select("line_no", F.regexp_extract("file", r"([0-9]{4})\.csv$", 1).cast("int").alias("file_year"), "line")
 
 
 def read_visit_questions(spark: SparkSession, path: str) -> DataFrame:

@@ -51,23 +51,22 @@ class Warehouse:
         """Replace whole partitions of ``table``; every other partition is untouched.
 
         Partitions present in ``df`` are overwritten (dynamic partition
-        overwrite). A value listed in ``values`` with no rows in ``df`` is
-        emptied if it was stored, so a reloaded year never keeps old rows.
+        overwrite) once all of ``df`` is written, so readers find the old rows until then. A
+        value listed in ``values`` with no rows in ``df`` is emptied afterwards,
+        so a reloaded year never keeps old rows.
         """
         if not self.exists(table):
             self.replace(df, table, [partition_col])
             return
-        if values is not None:
-            # Listed partitions are emptied first, so a year whose new data
-            # has no rows does not keep its old rows. A stop between the two
-            # writes leaves the year empty; rerunning the job restores it.
-            empty = df.drop(partition_col).limit(0)
-            for value in values:
-                part = f"{self.path(table)}/{partition_col}={value}"
-                if self._path_exists(part):
-                    empty.write.mode("overwrite").parquet(part)
+        parts = [f"{self.path(table)}/{partition_col}={value}" for value in values or ()]
+        before = {part: self._file_names(part) for part in parts}
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(self.path(table)))
+        empty = df.drop(partition_col).limit(0)
+        for part in parts:
+            # Every write gives its files new names.
+            if before[part] and self._file_names(part) == before[part]:
+                empty.write.mode("overwrite").parquet(part)
 
     @contextmanager
     def staged(self, df: DataFrame, label: str) -> Iterator[DataFrame]:
@@ -90,6 +89,10 @@ class Warehouse:
         path, files = self._file_system(p)
         return files.exists(path)
 
+    def _file_names(self, folder: str) -> set[str]:
+        path, files = self._file_system(folder)
+        return {f.getPath().getName() for f in files.listStatus(path)} if files.exists(path) else set()
+
     def _file_system(self, p: str):
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p)
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
