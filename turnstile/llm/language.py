@@ -228,11 +228,12 @@ def recognised(docs: DataFrame, model: LanguageModel, text: str = "text") -> Dat
     """The rows of ``docs`` whose text is in a language that ``model`` recognises."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(shared.value.recognise(batch[text].to_pylist()), pa.bool_()))
+    # Python sees the texts alone, and returns one value for each.
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.recognise(texts.to_pylist()), pa.bool_())
 
-    return docs.mapInArrow(kept, docs.schema)
+    return docs.where(known(text))
 
 
 HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 4 = 2"

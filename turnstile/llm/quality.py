@@ -140,6 +140,17 @@ def grade_texts(docs: DataFrame, model: OrdinalModel, keep: list[str], text: str
     return rows.mapInArrow(graded, schema).toDF(*keep, *names)
 
 
+def chance_of_good(docs: DataFrame, model: OrdinalModel, text: str = "text") -> Column:
+    """The probability of the best grade, for filtering ``docs``; Python sees the texts alone."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def good(texts: pa.Array) -> pa.Array:
+        return pa.array([shared.value.tails([t.as_py()])[0, -1] for t in texts], pa.float64())
+
+    return good(text)
+
+
 def read_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id`` and ``grade`` of the rated documents."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
