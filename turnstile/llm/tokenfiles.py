@@ -31,6 +31,11 @@ BLOCK_IDS = 1 << 20
 #: Most text chunks whose ids a worker remembers, and characters that it splits at once.
 REMEMBERED = 1_000_000
 HELD_CHARS = 1 << 20
+#: New words that are encoded as one string.
+JOINED_WORDS = 500
+
+#: Bytes of a bit vector that share one count of the set bits before them.
+GROUP = 32
 
 BLOCKS = "part int, block int, offset long, n_tokens long, doc_ids array<long>, ends binary, width int, ids binary"
 
@@ -44,7 +49,10 @@ class EliasFano:
 
     def __init__(self, count: int, low_bits: int, low: np.ndarray, high: np.ndarray):
         self.count, self.low_bits, self.low, self.high = count, low_bits, low, high
-        self._before = np.concatenate([[0], np.cumsum(np.bitwise_count(high), dtype=np.int64)])
+        # Set bits before every group of bytes: an eighth of the bit vector's size.
+        self._groups = np.append(high, np.zeros(-len(high) % GROUP, np.uint8)).reshape(-1, GROUP)
+        self._before = np.cumsum(np.bitwise_count(self._groups).sum(1, dtype=np.uint32), dtype=np.uint32)
+        self._before = np.append(np.zeros(1, np.uint32), self._before)
 
     @classmethod
     def encode(cls, values: np.ndarray) -> "EliasFano":
@@ -60,12 +68,14 @@ class EliasFano:
     def select(self, index: np.ndarray) -> np.ndarray:
         """The values at these places, in any order."""
         index = np.asarray(index, np.int64)
-        byte = np.searchsorted(self._before, index, side="right") - 1
-        bits = np.unpackbits(self.high[byte][:, None], axis=1, bitorder="little")
-        bit = (np.cumsum(bits, axis=1) > (index - self._before[byte])[:, None]).argmax(1)
+        if len(index) > 1 << 14:
+            return np.concatenate([self.select(index[at:at + (1 << 14)]) for at in range(0, len(index), 1 << 14)])
+        group = np.searchsorted(self._before, index, side="right") - 1
+        bits = np.unpackbits(self._groups[group], axis=1, bitorder="little")
+        bit = (np.cumsum(bits, axis=1, dtype=np.uint16) > (index - self._before[group])[:, None]).argmax(1)
         places = index[:, None] * self.low_bits + np.arange(self.low_bits)
         low = (self.low[places >> 3] >> (places & 7) & 1).astype(np.int64) @ (1 << np.arange(self.low_bits))
-        return byte * 8 + bit - index << self.low_bits | low
+        return group * 8 * GROUP + bit - index << self.low_bits | low
 
     def to_bytes(self) -> bytes:
         return np.array([self.count, self.low_bits, len(self.low)], "<i8").tobytes() + self.low.tobytes() + self.high.tobytes()
@@ -82,7 +92,8 @@ class Encoder:
 
     Such a tokenizer never joins a blank to the word before it, so a text may be
     encoded in chunks that each end before a word's blank. Chunks repeat a lot;
-    their ids are remembered. Names of special tokens are read as ordinary text.
+    their ids are remembered. New ones are encoded in long strings, which is faster, and the ids
+    are told apart by the bytes that each stands for.
     """
 
     _CHUNK = re.compile(" *[^ ]+| +")
@@ -92,7 +103,11 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.bytes_of = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            # A character of an ordinary token stands for one byte.
+            self.bytes_of[number] = len(token.encode()) if number in special else len(token)
         self.known: dict[str, bytes] = {}
 
     def chunks(self, text: str) -> list[str]:
@@ -100,15 +115,25 @@ class Encoder:
             return self._CHUNK.findall(text)
         return text.replace(" ", "\0 ").split("\0")
 
+    def _learn(self, new: set[str]) -> None:
+        # Words after one blank stand in any text as they do here.
+        words = [w for w in new if w[:1] == " " and w[1:2] not in ("", " ")]
+        others = list(new.difference(words))
+        groups = [words[at:at + JOINED_WORDS] for at in range(0, len(words), JOINED_WORDS)] + [[w] for w in others]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = np.cumsum([len(w.encode()) for w in group])
+            cuts = (4 * np.searchsorted(np.cumsum(self.bytes_of[ids]), ends, side="right")).tolist()
+            flat = ids.tobytes()
+            self.known.update((w, flat[a:b]) for w, a, b in zip(group, [0, *cuts], cuts))
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text; none for null and empty ones."""
         group: list[list[str]] = []
         held = 0
 
         def done() -> Iterator[bytes]:
-            new = list(set().union(*group).difference(self.known))
-            for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+            self._learn(set().union(*group).difference(self.known))
             for chunks in group:
                 yield b"".join(map(self.known.__getitem__, chunks))
             if len(self.known) > REMEMBERED:
