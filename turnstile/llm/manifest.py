@@ -113,7 +113,8 @@ def merkle_proofs(leaves: DataFrame) -> DataFrame:
     # One row for each group.
     groups = cut(sizes.select(F.struct("group").alias("own"), "n", (F.row_number().over(Window.orderBy("group")) - 1).cast("long").alias("tree")))
     count, most = groups.agg(F.count(F.lit(1)), F.coalesce(F.max("n"), F.lit(0))).first()
-    placed = stored(placed.withColumn("own", F.struct("group")).join(groups, "own").drop("own"), "placed-leaves")
+    few = F.broadcast if count <= BROADCAST_NODES else lambda rows: rows
+    placed = stored(placed.withColumn("own", F.struct("group")).join(few(groups), "own").drop("own"), "placed-leaves")
     levels, subroots = _climb(placed.select("tree", "n", "place", F.col("leaf").alias("digest")), most)
     # The groups' digests are the leaves of one more tree.
     top = F.lit(-1).cast("long")
@@ -131,7 +132,7 @@ def merkle_proofs(leaves: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct(F.col("place").alias("at"), F.struct(*others).alias("row")))).alias("kids"))
     paths = _to_the_root(reduce(DataFrame.union, links), len(levels) + len(uppers)) if links else None
     runs = runs.join(paths, _NODE, "left") if links else runs.withColumn("path", nothing)
-    runs = runs.join(subroots.select("tree", F.col("digest").alias("subroot")), "tree")
+    runs = runs.join(few(subroots.select("tree", F.col("digest").alias("subroot"))), "tree")
     rows = runs.select("level", "path", "subroot", "kids", F.posexplode("kids").alias("at", "kid"))
     own = F.when(F.col("level") == 1, F.array(_beside(F.col("kids")["row"]["leaf"], F.col("at")))).otherwise(nothing)
     return rows.select("kid.row.*", "subroot", root.scalar().alias("root"), F.concat(own, F.coalesce("path", nothing)).alias("path"))
