@@ -50,6 +50,8 @@ def test_sentencepiece_ids_are_the_librarys_and_decode_to_the_text(spark, texts)
     for row, text in zip(by_id(out), texts, strict=True):
         assert row.token_ids == library.encode(text or "")
         assert row.decoded == (text or "")
+    together = sentencepieces.encode_pieces(table(spark, texts), sentencepieces.default_model(), ["doc_id"], decoded=True)
+    assert by_id(together) == by_id(out)
 
 
 def test_token_counts_are_those_of_the_library(spark, texts):
@@ -65,6 +67,7 @@ def test_token_files_give_back_the_ids(spark, texts):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
+    texts = [*texts, "one <|endoftext|> two", "  <|endoftext|><|endoftext|>x\n\n y", "\n a\t b\u00a0 c \n"]
     store = tokenfiles.write_tokens(table(spark, texts).repartition(5), path, end_id=2)
     start = 0
     for row, text in zip(by_id(tokenfiles.read_tokens(store)), texts, strict=True):

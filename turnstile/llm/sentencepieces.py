@@ -24,9 +24,9 @@ from turnstile.llm.pieces import Pieces, load_pieces
 
 #: New characters indexed at once, characters held until then, and words whose ids a worker
 #: remembers; they bound its memory.
-INDEXED_CHARS = 1 << 19
-HELD_CHARS = 1 << 23
-REMEMBERED = 400_000
+INDEXED_CHARS = 1 << 18
+HELD_CHARS = 1 << 21
+REMEMBERED = 200_000
 
 
 def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
@@ -181,11 +181,12 @@ def _encoder(model: bytes) -> Encoder:
     return Encoder(load_pieces(model))
 
 
-def encode_pieces(docs: DataFrame, model_file: str, keep: list[str], text: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, keep: list[str], text: str = "text", decoded: bool = False) -> DataFrame:
     """Columns ``keep`` of every row, then ``token_ids``, the ids of its whole text.
 
     The ids are those of the ``sentencepiece`` library for a model of type BPE.
-    Null and empty texts have none. One row in, one row out.
+    Null and empty texts have none. One row in, one row out. With ``decoded``, the text of the
+    ids follows, made by the same worker as by ``decode_pieces``.
     """
     with open(model_file, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -196,11 +197,14 @@ def encode_pieces(docs: DataFrame, model_file: str, keep: list[str], text: str =
         for batch in batches:
             ids = list(encoder.encode(batch.column(len(keep)).to_pylist()))
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-            column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], column], [*batch.schema.names[:-1], "token_ids"])
+            columns = [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))]
+            if decoded:
+                columns.append(pa.array((encoder.pieces.decode(np.frombuffer(x, "<i4").tolist()) for x in ids), pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*batch.schema.names[:-1], *added])
 
-    schema = rows.drop("t").withColumn("token_ids", F.array(F.lit(0))).schema
-    return rows.mapInArrow(encoded, schema).toDF(*keep, "token_ids")
+    added = ["token_ids", "decoded"] if decoded else ["token_ids"]
+    schema = rows.drop("t").withColumns(dict(zip(added, (F.array(F.lit(0)), F.lit(""))))).schema
+    return rows.mapInArrow(encoded, schema).toDF(*keep, *added)
 
 
 def decode_pieces(tokens: DataFrame, model_file: str, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
@@ -225,4 +229,4 @@ def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
     """Token ids of every document, and the text they decode to."""
     path = model_file or default_model()
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return decode_pieces(encode_pieces(docs, path, ["doc_id"]), path)
+    return encode_pieces(docs, path, ["doc_id"], decoded=True)
