@@ -14,6 +14,8 @@ from functools import lru_cache
 
 #: How a blank is written in pieces.
 BLANK = "▁"
+#: The score of neighbours that make no piece.
+NO_PIECE = float("-inf")
 
 
 class Pieces:
@@ -56,12 +58,13 @@ class Pieces:
     def merged(self, text: str) -> list[str]:
         """The encoding of a short text, by merging."""
         parts = list(text)
-        while True:
-            best = max(((self.score[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score), default=None)
-            if best is None:
-                return parts
-            at = -best[1]
+        joint = [self.score.get(a + b, NO_PIECE) for a, b in zip(parts, parts[1:])]
+        while joint and (best := max(joint)) != NO_PIECE:
+            at = joint.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            near = parts[max(at - 1, 0):at + 2]
+            joint[max(at - 1, 0):at + 2] = [self.score.get(a + b, NO_PIECE) for a, b in zip(near, near[1:])]
+        return parts
 
     def stable(self, a: int, b: int) -> bool:
         """Whether piece ``b`` may follow piece ``a`` (``start``: nothing) in an encoding."""

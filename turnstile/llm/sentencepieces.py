@@ -11,6 +11,7 @@ reached its start.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.pieces import Pieces, load_pieces
 
-#: New characters indexed at once, characters held until then, and words whose ids a worker
-#: remembers; they bound its memory.
+#: New characters indexed at once, characters held until then, and words beyond which a worker
+#: forgets all but those of its last texts; they bound its memory.
 INDEXED_CHARS = 1 << 18
 HELD_CHARS = 1 << 21
 REMEMBERED = 200_000
@@ -31,14 +32,25 @@ REMEMBERED = 200_000
 
 def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
     """Start positions in the order of the ``depth`` or more characters that follow them."""
-    rank = np.unique(codes, return_inverse=True)[1]
-    width = 1
-    while width < depth:
+    used = np.zeros(int(codes.max()) + 1, np.int64)
+    used[codes] = 1
+    # Characters by their place among those used take few bits each, so the first sort is by several.
+    bits = max(int(used.sum()).bit_length(), 1)
+    letter = np.concatenate([np.cumsum(used)[codes], np.zeros(62 // bits, np.int64)])
+    width = min(62 // bits, depth)
+    rank = np.zeros(len(codes), np.int64)
+    for i in range(width):
+        rank = rank << bits | letter[i:i + len(codes)]
+    while True:
+        order = np.argsort(rank)
+        if width >= depth:
+            return order.astype(np.int32)
+        ranked = rank[order]
+        rank[order] = np.cumsum(np.concatenate([[False], ranked[1:] != ranked[:-1]]))
         after = np.zeros_like(rank)
         after[:-width] = rank[width:] + 1
-        rank = np.unique(rank * (len(codes) + 1) + after, return_inverse=True)[1]
+        rank = rank * (len(codes) + 1) + after
         width *= 2
-    return np.argsort(rank, kind="stable").astype(np.int32)
 
 
 class Encoder:
@@ -46,33 +58,22 @@ class Encoder:
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
-        self.names = list(pieces.ids)
-        self.found = np.array(list(pieces.ids.values()), np.int32)
-        self.lengths = np.array([len(n) for n in self.names])
-        self.table = np.array([[*map(ord, n), *[0] * (pieces.longest - len(n))] for n in self.names], np.int64)
+        names = sorted(pieces.ids)
+        self.found = np.array([pieces.ids[n] for n in names], np.int32)
+        #: The first and the last text that starts with each piece, as far as the longest piece goes.
+        self.lowest = np.array(names, f"<U{pieces.longest}")
+        self.highest = np.array([n.ljust(pieces.longest, chr(sys.maxunicode)) for n in names])
         self.length_of = np.ones(pieces.size + 2, np.int64)
-        self.length_of[self.found] = self.lengths
+        self.length_of[self.found] = [len(n) for n in names]
         self.pairs = np.full(1 << 21, -1, np.int64)
         self.known: dict[str, bytes] = {}
 
     def _ranges(self, codes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First suffix that starts with each piece, and the first one after those."""
-        columns = np.arange(self.pieces.longest)
         # Suffixes at the very end are looked at beyond it.
-        codes = np.concatenate([codes, np.zeros_like(codes[: self.pieces.longest])])
-        inside = columns < self.lengths[:, None]
-        bounds = []
-        for after in (0, 1):
-            low, high = np.zeros(len(self.names), np.int64), np.full(len(self.names), len(order))
-            while (open_ := low < high).any():
-                middle = (low + high) // 2
-                ahead = np.where(inside, codes[order[np.minimum(middle, len(order) - 1)][:, None] + columns], 0) - self.table
-                sign = np.sign(ahead[np.arange(len(ahead)), (ahead != 0).argmax(1)])
-                right = open_ & (sign < after)
-                low = np.where(right, middle + 1, low)
-                high = np.where(open_ & ~right, middle, high)
-            bounds.append(low)
-        return bounds[0], bounds[1]
+        codes = np.concatenate([codes, np.zeros(self.pieces.longest - 1, codes.dtype)]).astype("<u4")
+        heads = np.lib.stride_tricks.sliding_window_view(codes, self.pieces.longest)[order].view(self.lowest.dtype)[:, 0]
+        return np.searchsorted(heads, self.lowest), np.searchsorted(heads, self.highest, "right")
 
     def _stable(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """``Pieces.stable`` for arrays; a table by hash remembers pair and answer."""
@@ -151,27 +152,28 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text; none for null and empty ones."""
         group: list[list[str]] = []
-        new: dict[str, None] = {}
+        new: list[str] = []
         size = held = 0
 
         def done() -> Iterator[bytes]:
             if new:
-                self.known.update(zip(new, self.encode_words(list(new))))
+                self.known.update(zip(new, self.encode_words(new)))
             for words in group:
                 yield b"".join(map(self.known.__getitem__, words))
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
+            if len(self.known) > REMEMBERED:  # what these texts hold is likely to come again
+                self.known = {word: self.known[word] for words in group for word in words}
 
         for text in texts:
             words = self.pieces.words(text)
             group.append(words)
             held += len(text or "")
-            for word in set(words).difference(self.known, new):
-                new[word] = None
-                size += len(word) + 1
+            unseen = set(words).difference(self.known)
+            self.known.update(dict.fromkeys(unseen, b""))
+            new += unseen
+            size += sum(map(len, unseen)) + len(unseen)
             if size >= INDEXED_CHARS or held >= HELD_CHARS:
                 yield from done()
-                group, new, size, held = [], {}, 0, 0
+                group, new, size, held = [], [], 0, 0
         yield from done()
 
 
