@@ -113,19 +113,24 @@ def test_simhash_groups_against_brute_force(spark, texts):
 
 
 def test_contamination_against_brute_force(spark):
-    items = [prose(n) for n in (5, 9, 30, 41, 64, 90)] + [None, "", "too few words"]
+    items = [prose(n) for n in (5, 9, 30, 41, 64, 90)] + [None, "", "Only three words", "zebra"]
     cut = items[3].split()
     docs = [prose(200), f"{prose(3000)} {items[2].upper()}, {prose(50)}", items[0], items[1] + "\n" + items[4],
-            " ".join(cut[:34]), " ".join(cut[:30]), " ".join(cut[4:]) + " x", *ODD, "too few words"]
+            " ".join(cut[:34]), " ".join(cut[:30]), " ".join(cut[4:]) + " x", *ODD, "only three: words", "three only words", f"{prose(40)} zebra {prose(9)}"]
 
-    def shingles(text):
-        words = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
-        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    def words(text):
+        return "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
 
-    want = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items)
-            if shingles(item) and len(shingles(doc) & shingles(item)) >= 0.8 * len(shingles(item))}
+    def shingles(text, size):
+        return {tuple(words(text)[i:i + size]) for i in range(len(words(text)) - size + 1)}
+
+    want = set()
+    for i, item in enumerate(items):
+        if size := min(5, len(words(item))):
+            own = shingles(item, size)
+            want |= {(d, i) for d, doc in enumerate(docs) if len(shingles(doc, size) & own) >= 0.8 * len(own)}
     found = contamination.find_contamination(table(spark, docs), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
-    assert len(want) >= 5 and {(row.doc_id, row.item_id) for row in found.collect()} == want
+    assert len(want) >= 7 and {(row.doc_id, row.item_id) for row in found.collect()} == want
 
 
 def test_language_of_held_out_texts(spark):

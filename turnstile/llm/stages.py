@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm.contamination import BROADCAST_ROWS, find_contamination
+from turnstile.llm.contamination import BROADCAST_VALUES, find_contamination
 from turnstile.llm.language import recognised, train_language_model
 from turnstile.llm.quality import chance_of_good, read_grades, train_quality_model
 from turnstile.llm.sentencepieces import default_model, encode_pieces
@@ -48,7 +48,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item; those without an id stay."""
     found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(small_side(found.select("doc_id").distinct(), BROADCAST_ROWS), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small_side(found.select("doc_id").distinct(), BROADCAST_VALUES), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

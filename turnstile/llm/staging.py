@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.session import checkpoint_root, new_run_folder
@@ -37,10 +37,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` computed once, marked for broadcast only if it has at most ``max_rows`` rows.
+def small_side(df: DataFrame, most: int, each: Column | None = None) -> DataFrame:
+    """``df`` computed once, marked for broadcast only if it holds at most ``most`` values.
 
-    Beyond the bound the join that uses it shuffles both sides instead.
+    A row counts as one value, or as many as ``each`` says if it holds an array. Beyond
+    the bound the join that uses it shuffles both sides instead.
     """
     df = cut(df)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    total = df.agg(F.sum(F.lit(1) if each is None else each)).first()[0] or 0
+    return F.broadcast(df) if total <= most else df
