@@ -37,10 +37,9 @@ def test_vector_links_against_brute_force(spark):
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     close = (unit @ unit.T >= 0.9) & ~np.eye(len(x), dtype=bool)
     found = np.array([out[i].n_links for i in range(len(x))])
-    assert (found <= close.sum(1)).all() and found.sum() >= 0.97 * close.sum() > 500
-    if found.sum() == close.sum():
-        want = groups(range(len(x)), list(zip(*map(np.ndarray.tolist, np.nonzero(close)))))
-        assert {i: out[i].component_id for i in range(len(x))} == want
+    assert found.tolist() == close.sum(1).tolist() and close.sum() > 500
+    want = groups(range(len(x)), list(zip(*map(np.ndarray.tolist, np.nonzero(close)))))
+    assert {i: out[i].component_id for i in range(len(x))} == want
     assert all((out[i].n_links, out[i].component_id, out[i].kept) == (0, i, True) for i in range(len(x), len(rows)))
 
 
@@ -64,6 +63,12 @@ def test_vector_links_of_empty_and_null_rows(spark):
     assert sorted((r.vec_id or 0, r.n_links) for r in rows) == [(0, 0), (3, 1), (3, 1), (5, 0)]
 
 
+def test_vectors_of_each_length_are_linked_among_themselves(spark):
+    vectors = [[1.0, 0.0], [1.0, 0.0, 0.0], [3.0, 0.1, 0.0], [2.0, 0.0], [0.0, 1.0, 0.0], [5.0], None]
+    rows = link_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in rows) == [(0, 1, 0), (1, 1, 1), (2, 1, 1), (3, 1, 0), (4, 0, 4), (5, 0, 5), (6, 0, 6)]
+
+
 RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr"), Rule("block", "org", "/fr/old/")]
 
 

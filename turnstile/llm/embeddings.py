@@ -17,6 +17,7 @@ blocks, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -157,22 +158,9 @@ def _links(a: pd.DataFrame, b: pd.DataFrame, quantiser: Quantiser, cosine: float
     return pd.DataFrame({"row": rows, "links": np.bincount(ends, minlength=len(rows)), "joined": rows[joined] if len(rows) else rows})
 
 
-def link_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """Links and groups among all vectors with a cosine of at least ``cosine``.
-
-    Returns ``key``, ``n_links`` (other vectors linked directly), ``component_id``
-    (smallest ``key`` reachable, its own included) and ``kept`` (whether it is
-    that one). Vectors that are null, zero, of another length than most, or hold
-    null or non-finite components link with nothing. Each row stands for itself,
-    so repeated rows are linked with each other; null keys stay.
-    """
-    spark = vectors.sparkSession
-    rows = stored(vectors.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("id"),
-                                 F.col(vector).cast("array<double>").alias("v")), "vectors")
-    sizes = rows.where("size(v) > 0").groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if sizes is None:
-        return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    size, total = sizes
+def _found_links(rows: DataFrame, size: int, total: int, cosine: float) -> DataFrame:
+    """Rows ``row``, ``links``, ``joined`` (see ``_links``) of the ``total`` vectors that have ``size`` components."""
+    spark, rows = rows.sparkSession, rows.where(F.size("v") == size)
     sample = rows.where(F.pmod(F.xxhash64("row"), F.lit(1 << 30)) * float(total) < FIT_VECTORS * float(1 << 30)).select("v").toArrow()
     _, x = _units(sample["v"].to_pylist(), size)
     quantiser = Quantiser.fit(x if len(x) else np.eye(1, size), -(-total // BLOCK))
@@ -221,8 +209,27 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", v
             return pd.DataFrame({"row": [], "links": [], "joined": []}, dtype="int64")
         return _links(a, b, shared.value, cosine)
 
-    found = stored(asks.drop("mb", "vb").groupBy("list", "v", "m").cogroup(held.drop("mb", "vb").groupBy("list", "v", "m"))
-                   .applyInPandas(compared, "row long, links long, joined long"), "vector-links")
+    return stored(asks.drop("mb", "vb").groupBy("list", "v", "m").cogroup(held.drop("mb", "vb").groupBy("list", "v", "m"))
+                  .applyInPandas(compared, "row long, links long, joined long"), "vector-links")
+
+
+def link_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+    """Links and groups among all vectors with a cosine of at least ``cosine``.
+
+    Returns ``key``, ``n_links`` (other vectors linked directly), ``component_id``
+    (smallest ``key`` reachable, its own included) and ``kept`` (whether it is
+    that one). Vectors that are null, zero, or hold null or non-finite components
+    link with nothing, and vectors of different lengths not with each other.
+    Each row stands for itself, so repeated rows are linked with each other; null
+    keys stay.
+    """
+    rows = stored(vectors.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("id"),
+                                 F.col(vector).cast("array<double>").alias("v")), "vectors")
+    # One search for each length, as embeddings of different models have.
+    sizes = rows.where("size(v) > 0").groupBy(F.size("v").alias("size")).count().orderBy("size").collect()
+    if not sizes:
+        return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    found = reduce(DataFrame.unionAll, (_found_links(rows, size, total, cosine) for size, total in sizes))
     counts = found.groupBy("row").agg(F.sum("links").alias("links"))
     groups = connected_components(found, "row", "joined").withColumnRenamed("node", "row")
     whole = rows.select("row", "id").join(counts, "row", "left").join(groups, "row", "left").select(
