@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from turnstile.llm import embeddings
 from turnstile.llm.components import connected_components
 from turnstile.llm.embeddings import link_vectors
 from turnstile.llm.urls import Rule, judge_urls
@@ -56,6 +57,31 @@ def test_links_of_a_large_group_of_near_copies(spark):
     assert out.component_id.tolist() == [0 if i % 3 == 0 else i for i in range(len(x))]
 
 
+def test_links_across_many_lists(spark, monkeypatch):
+    # Made up: vectors without clusters, each fourth with a partner that is barely near enough.
+    monkeypatch.setattr(embeddings, "BLOCK", 128)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(12_000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[1::4] = x[::4] + rng.normal(size=(3000, 32)) * 0.46 / np.sqrt(32)
+    x[2] = x[3]
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = np.array([(part @ unit.T >= 0.9).sum(1) - 1 for part in np.split(unit, 12)]).ravel()
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(len(x)), "embedding": x.tolist()}))
+    links = link_vectors(vectors).toPandas().sort_values("vec_id").n_links.to_numpy()
+    assert (links <= want).all() and links[2] == links[3] == 1
+    assert want.sum() > 2000 and links.sum() >= 0.97 * want.sum()
+
+
+@pytest.mark.parametrize("lists", [50, 200])
+def test_vectors_without_clusters_look_into_few_lists(lists):
+    x = np.random.default_rng(6).normal(size=(10_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    quantiser = embeddings.Quantiser.fit(x[:8000], lists, 0.9, 0.99)
+    own = quantiser.encode(x[8000:])[0]
+    assert quantiser.visited(x[8000:], own, np.repeat([1.0, -np.inf], lists)).sum(1).mean() < 12
+
+
 def test_vector_links_of_empty_and_null_rows(spark):
     schema = "vec_id long, embedding array<float>"
     assert link_vectors(spark.createDataFrame([], schema)).collect() == []

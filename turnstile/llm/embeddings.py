@@ -2,12 +2,16 @@
 
 Vectors are scaled to length one and put into inverted lists by their nearest
 coarse centre; what remains is cut into parts, and each part is coded by the
-nearest of 256 residuals. A vector looks into every list that can hold a link of
-it, by its distance to the centres and the radius of each list. There, distances
-to the coded vectors come from a table of its distances to the code words. As the
-error of each code is stored, no coded vector in reach is missed; the survivors'
-cosines are then computed exactly. So every link is found. Lists far from each
-other are never compared; where vectors have no clusters, most lists are.
+nearest of 256 residuals. A vector looks into its own list and those whose border
+is near. How near is measured on sampled vectors and made-up partners at exactly
+the wanted cosine, so that the wanted share of the hardest links is found at any
+number of lists. In a list, distances to the coded vectors come from a table of
+distances to the code words. As the error of each code is stored, no coded vector
+in reach is missed there; the survivors' cosines are then computed exactly.
+
+Crowds of near copies get centres of their own. Vectors within half the linking
+distance of a centre are its core: all of them are linked with each other, so they
+are counted and never compared. Cores are lists of their own.
 
 Lists are cut into blocks, so that a list that very many vectors share is worked
 on by many tasks. A task returns counts and a spanning forest of the links in its
@@ -34,6 +38,11 @@ from turnstile.llm.staging import stored
 FIT_VECTORS = 20_000
 PARTS = 8
 CODES = 256
+#: Vectors among which crowds are looked for, and near vectors among them that make a crowd.
+CROWD_VECTORS = 4096
+CROWD = 16
+#: Most vectors on which the distance to a list's border is measured.
+_TRIALS = 4000
 #: Vectors in a block, and in a list on average; a task compares two blocks.
 BLOCK = 2048
 #: Vectors whose distances to a block are computed at once.
@@ -65,18 +74,59 @@ def _fit(x: np.ndarray, count: int, rng: np.random.Generator, steps: int = 8) ->
     return centres
 
 
+def _crowds(x: np.ndarray, reach: float) -> np.ndarray:
+    """The middle of each set of at least ``CROWD`` vectors within ``reach`` of one of them, largest first."""
+    near = np.concatenate([_squares(x[i:i + _STRIPE], x) <= reach * reach for i in range(0, len(x), _STRIPE)])
+    count, middles = near.sum(1), []
+    while count.max() >= CROWD:
+        crowd = near[count.argmax()].copy()
+        middles.append(x[crowd].mean(0))
+        count -= near[:, crowd].sum(1)
+        near[:, crowd] = False
+    return np.array(middles).reshape(-1, x.shape[1])
+
+
 class Quantiser(NamedTuple):
-    """Coarse centres, and for each part of a vector the residuals that stand for others."""
+    """Coarse centres, and for each part of a vector the residuals that stand for others.
+
+    Each centre has two lists: that of its number holds the vectors around it, and
+    that of its number plus the number of centres holds its core.
+    """
 
     centres: np.ndarray
     words: list[np.ndarray]
+    reach: float
+    #: Largest distance to the border of a list that is looked into.
+    margin: float
 
     @classmethod
-    def fit(cls, x: np.ndarray, lists: int) -> "Quantiser":
+    def fit(cls, x: np.ndarray, lists: int, cosine: float, recall: float) -> "Quantiser":
         rng = np.random.default_rng(7)
-        centres = _fit(x, lists, rng)
-        rest = x - centres[_nearest(x, centres)]
-        return cls(centres, [_fit(part, CODES, rng) for part in np.array_split(rest, min(PARTS, x.shape[1]), axis=1)])
+        x, reach = rng.permutation(x), _reach(cosine)
+        crowds = _crowds(x[:CROWD_VECTORS], reach)
+        trials, rest = np.split(x, [min(_TRIALS, len(x) // 4)])
+        if len(crowds):
+            rest = rest[_squares(rest, crowds).min(1) > reach * reach]
+        centres = np.concatenate([crowds, _fit(rest, lists, rng)])
+        left = x - centres[_nearest(x, centres)]
+        words = [_fit(part, CODES, rng) for part in np.array_split(left, min(PARTS, x.shape[1]), axis=1)]
+        # Beyond the linking distance, no border hides a link.
+        fitted = cls(centres, words, reach, reach)
+        return fitted._replace(margin=fitted._border(trials, cosine, recall)) if len(trials) else fitted
+
+    def _border(self, x: np.ndarray, cosine: float, recall: float) -> float:
+        """Distance to the border of a partner's list that this share of ``x`` stays within.
+
+        Each partner lies at exactly ``cosine``, in the direction of another vector, as data vary in some directions more.
+        """
+        aside = np.roll(x, 1, axis=0)
+        aside = aside - (aside * x).sum(1, keepdims=True) * x
+        aside /= np.maximum(np.sqrt((aside * aside).sum(1, keepdims=True)), _SLACK)
+        partner = _nearest(cosine * x + np.sqrt(max(0.0, 1 - cosine * cosine)) * aside, self.centres)
+        own = _nearest(x, self.centres)
+        square = lambda to: ((x - self.centres[to]) ** 2).sum(1)
+        apart = np.sqrt(((self.centres[own] - self.centres[partner]) ** 2).sum(1))
+        return float(np.quantile((square(partner) - square(own)) / np.maximum(2 * apart, _SLACK), recall, method="higher"))
 
     def parts(self, x: np.ndarray) -> list[np.ndarray]:
         return np.array_split(x, len(self.words), axis=1)
@@ -85,24 +135,29 @@ class Quantiser(NamedTuple):
         """Each vector's list, distance to its centre, part codes, and the length of the coding error."""
         own = _nearest(x, self.centres)
         rest = x - self.centres[own]
+        far = np.sqrt((rest * rest).sum(1))
         codes = np.stack([_nearest(part, words) for part, words in zip(self.parts(rest), self.words)], axis=1)
         error = sum(((part - words[code]) ** 2).sum(1) for part, words, code in zip(self.parts(rest), self.words, codes.T))
-        return own, np.sqrt((rest * rest).sum(1)), codes.astype(np.uint8), np.sqrt(error)
+        return own + len(self.centres) * (far < self.reach / 2 - _SLACK), far, codes.astype(np.uint8), np.sqrt(error)
 
-    def in_reach(self, x: np.ndarray, own: np.ndarray, radii: np.ndarray, reach: float) -> np.ndarray:
-        """Whether each list can hold a vector within ``reach`` of each of ``x``.
+    def visited(self, x: np.ndarray, own: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """Whether each of ``x`` looks into each list.
 
-        It can't if its centre is further away than ``reach`` and the list's radius,
-        or if the plane between that centre and the vector's own one is out of reach.
+        It does not if the centre is further away than the linking distance and the
+        list's radius, or if the border between that centre and the vector's own one is
+        too far. Of two linked vectors, the one in the earlier list visits. None visits
+        its own core.
         """
-        far = _squares(x, self.centres)
-        beyond = far - np.take_along_axis(far, own[:, None], 1)
-        return (np.sqrt(far) <= reach + radii + _SLACK) & (beyond <= 2 * reach * np.sqrt(_squares(self.centres[own], self.centres)) + _SLACK)
+        far, home, lists = _squares(x, self.centres), own % len(self.centres), np.arange(len(radii))
+        beyond = far - np.take_along_axis(far, home[:, None], 1)
+        beside = beyond <= 2 * self.margin * np.sqrt(_squares(self.centres[home], self.centres)) + _SLACK
+        near = np.tile(beside, 2) & (np.tile(np.sqrt(far), 2) <= self.reach + radii + _SLACK)
+        return near & (lists >= own[:, None]) & ((lists != own[:, None]) | (lists < len(self.centres)))
 
     def distances(self, x: np.ndarray, own: int, codes: np.ndarray) -> np.ndarray:
         """Distance of each vector to each coded member of list ``own``, by table look-up."""
         total = np.zeros((len(codes), len(x)))
-        for part, words, code in zip(self.parts(x - self.centres[own]), self.words, codes.T):
+        for part, words, code in zip(self.parts(x - self.centres[own % len(self.centres)]), self.words, codes.T):
             total += _squares(words, part)[code]
         return np.sqrt(total).T
 
@@ -139,7 +194,7 @@ def _links(a: pd.DataFrame, b: pd.DataFrame, quantiser: Quantiser, cosine: float
     size, own = quantiser.centres.shape[1], int(b["list"].iloc[0])
     x, y, i, j = _matrix(a["x"], size), _matrix(b["x"], size), a["row"].to_numpy(), b["row"].to_numpy()
     codes = np.frombuffer(b"".join(b["codes"]), np.uint8).reshape(len(b), -1)
-    reach = _reach(cosine) + b["error"].to_numpy() + _SLACK
+    reach = quantiser.reach + b["error"].to_numpy() + _SLACK
     pairs = []
     for k in range(0, len(x), _STRIPE):
         near = quantiser.distances(x[k:k + _STRIPE], own, codes) <= reach
@@ -158,12 +213,12 @@ def _links(a: pd.DataFrame, b: pd.DataFrame, quantiser: Quantiser, cosine: float
     return pd.DataFrame({"row": rows, "links": np.bincount(ends, minlength=len(rows)), "joined": rows[joined] if len(rows) else rows})
 
 
-def _found_links(rows: DataFrame, size: int, total: int, cosine: float) -> DataFrame:
+def _found_links(rows: DataFrame, size: int, total: int, cosine: float, recall: float) -> DataFrame:
     """Rows ``row``, ``links``, ``joined`` (see ``_links``) of the ``total`` vectors that have ``size`` components."""
     spark, rows = rows.sparkSession, rows.where(F.size("v") == size)
     sample = rows.where(F.pmod(F.xxhash64("row"), F.lit(1 << 30)) * float(total) < FIT_VECTORS * float(1 << 30)).select("v").toArrow()
     _, x = _units(sample["v"].to_pylist(), size)
-    quantiser = Quantiser.fit(x if len(x) else np.eye(1, size), -(-total // BLOCK))
+    quantiser = Quantiser.fit(x if len(x) else np.eye(1, size), -(-total // BLOCK), cosine, recall)
     shared = spark.sparkContext.broadcast(quantiser)
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,8 +232,8 @@ def _found_links(rows: DataFrame, size: int, total: int, cosine: float) -> DataF
                     ["row", "x", "own", "far", "codes", "error"])
 
     index = stored(rows.select("row", "v").mapInArrow(coded, "row long, x binary, own int, far double, codes binary, error double"), "vector-codes")
-    members = index.groupBy(F.col("own").alias("list")).agg(F.count("*").alias("members"), F.max("far").alias("radius"))
-    radii = np.full(len(quantiser.centres), -np.inf)
+    members = index.groupBy(F.col("own").alias("list")).agg(F.count("*").alias("members"), F.max("far").alias("radius"), F.min("row").alias("first"))
+    radii = np.full(2 * len(quantiser.centres), -np.inf)
     for row in members.collect():
         radii[row.list] = row.radius
 
@@ -187,9 +242,7 @@ def _found_links(rows: DataFrame, size: int, total: int, cosine: float) -> DataF
             for k in range(0, len(whole), _STRIPE):
                 batch = whole.slice(k, _STRIPE)
                 own = batch.column(2).to_numpy()
-                near = shared.value.in_reach(_matrix(batch.column(1).to_pylist(), size), own, radii, _reach(cosine))
-                # Both ends of a link reach each other's list; the one in the earlier list visits.
-                near &= np.arange(len(radii)) >= own[:, None]
+                near = shared.value.visited(_matrix(batch.column(1).to_pylist(), size), own, radii)
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *near.sum(1)]), pa.int32()), pa.array(np.nonzero(near)[1], pa.int32()))
                 yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["row", "x", "own", "lists"])
 
@@ -209,13 +262,19 @@ def _found_links(rows: DataFrame, size: int, total: int, cosine: float) -> DataF
             return pd.DataFrame({"row": [], "links": [], "joined": []}, dtype="int64")
         return _links(a, b, shared.value, cosine)
 
-    return stored(asks.drop("mb", "vb").groupBy("list", "v", "m").cogroup(held.drop("mb", "vb").groupBy("list", "v", "m"))
-                  .applyInPandas(compared, "row long, links long, joined long"), "vector-links")
+    found = (asks.drop("mb", "vb").groupBy("list", "v", "m").cogroup(held.drop("mb", "vb").groupBy("list", "v", "m"))
+             .applyInPandas(compared, "row long, links long, joined long"))
+    cores = F.broadcast(members.where((F.col("list") >= len(quantiser.centres)) & (F.col("members") > 1)))
+    alike = index.select("row", F.col("own").alias("list")).join(cores, "list").select("row", (F.col("members") - 1).alias("links"), F.col("first").alias("joined"))
+    return stored(found.unionAll(alike), "vector-links")
 
 
-def link_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def link_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", vector: str = "embedding", recall: float = 0.99) -> DataFrame:
     """Links and groups among all vectors with a cosine of at least ``cosine``.
 
+    Finds at least about the share ``recall`` of the links at exactly ``cosine``, and
+    more of the closer ones; equal vectors are always linked. None is below ``cosine``.
+
     Returns ``key``, ``n_links`` (other vectors linked directly), ``component_id``
     (smallest ``key`` reachable, its own included) and ``kept`` (whether it is
     that one). Vectors that are null, zero, or hold null or non-finite components
@@ -229,7 +288,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", v
     sizes = rows.where("size(v) > 0").groupBy(F.size("v").alias("size")).count().orderBy("size").collect()
     if not sizes:
         return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    found = reduce(DataFrame.unionAll, (_found_links(rows, size, total, cosine) for size, total in sizes))
+    found = reduce(DataFrame.unionAll, (_found_links(rows, size, total, cosine, recall) for size, total in sizes))
     counts = found.groupBy("row").agg(F.sum("links").alias("links"))
     groups = connected_components(found, "row", "joined").withColumnRenamed("node", "row")
     whole = rows.select("row", "id").join(counts, "row", "left").join(groups, "row", "left").select(
