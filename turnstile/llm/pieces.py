@@ -16,6 +16,8 @@ from functools import lru_cache
 BLANK = "▁"
 #: The score of neighbours that make no piece.
 NO_PIECE = float("-inf")
+#: Pairs of pieces whose stability a worker remembers before it starts anew.
+PAIRS = 1 << 19
 
 
 class Pieces:
@@ -71,6 +73,8 @@ class Pieces:
         key = a * (self.size + 2) + b
         found = self._stable.get(key)
         if found is None:
+            if len(self._stable) >= PAIRS:
+                self._stable.clear()
             pair = [t for t in (self.text[a], self.text[b]) if t]
             found = self._stable[key] = self.merged("".join(pair)) == pair
         return found

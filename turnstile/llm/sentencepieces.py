@@ -28,6 +28,8 @@ from turnstile.llm.pieces import Pieces, load_pieces
 INDEXED_CHARS = 1 << 18
 HELD_CHARS = 1 << 21
 REMEMBERED = 200_000
+#: Texts whose ids and decoded text a worker holds before it hands them on.
+TEXTS_AT_ONCE = 1000
 
 
 def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
@@ -196,7 +198,7 @@ def encode_pieces(docs: DataFrame, model_file: str, keep: list[str], text: str =
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for batch in batches:
+        for batch in (whole.slice(i, TEXTS_AT_ONCE) for whole in batches for i in range(0, len(whole), TEXTS_AT_ONCE)):
             ids = list(encoder.encode(batch.column(len(keep)).to_pylist()))
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
             columns = [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))]
