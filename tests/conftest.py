@@ -34,3 +34,17 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture()
+def counted(spark):
+    """Gives a DataFrame back with a counter of how many of its rows were computed."""
+    def of(df):
+        total = spark.sparkContext.accumulator(0)
+
+        def through(batches):
+            for batch in batches:
+                total.add(batch.num_rows)
+                yield batch
+        return df.mapInArrow(through, df.schema), total
+    return of

@@ -147,3 +147,11 @@ def test_lookups_by_day_and_by_pass_skip_most_files(spark, data_root, scratch):
         values = [r[0] for r in stored.where("card_id not like 'GRP%'").select(column).distinct().orderBy(F.xxhash64(column)).limit(20).collect()]
         read = sum(spans.where(F.lit(v).between(F.col(f"min_{column}"), F.col(f"max_{column}"))).count() for v in values)
         assert read / len(values) < 16
+
+
+def test_layout_by_day_and_pass_cleans_the_swipes_once(spark, tables, scratch, counted):
+    swipes = jobs.swipes(spark, tables)
+    watched, computed = counted(swipes)
+    stored = layout.store_by_day_and_pass(watched, Warehouse(spark, scratch))
+    assert computed.value == swipes.count()
+    assert compare.spark_rows(stored) == compare.spark_rows(swipes)

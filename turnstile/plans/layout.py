@@ -8,7 +8,7 @@ row group. Passes are range-clustered by card_id for lookups by pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile import schemas
@@ -33,8 +33,18 @@ def cluster_swipes(swipes: DataFrame) -> DataFrame:
 SLICE_BITS = 6
 
 
-def _below(column: str):
-    return lambda cut: cut < F.col(column)
+def _slice_bits(column: str, cuts: list[int]) -> Column:
+    """The slice of a value (how many of the ascending ``cuts`` lie below it), a zero bit before each of its bits.
+
+    Halving the cuts takes six comparisons a row.
+    """
+    def among(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(sum((low >> i & 1) << 2 * i for i in range(SLICE_BITS)))
+        middle = (low + high) // 2
+        return F.when(F.col(column) > cuts[middle], among(middle + 1, high)).otherwise(among(low, middle))
+
+    return among(0, len(cuts))
 
 
 def by_day_and_pass(swipes: DataFrame, files: int | None = None) -> DataFrame:
@@ -43,18 +53,14 @@ def by_day_and_pass(swipes: DataFrame, files: int | None = None) -> DataFrame:
     Days and pass ids are cut into slices of about equal weight, and the bits of both slice numbers
     are interleaved. Each range of the resulting key is a block of neighbouring days and passes,
     so a look-up by either skips most files. Trailing keys let a busy block be cut further.
+    The swipes are read three times: for the cuts, for the ranges, and to be moved.
     """
     # The first seven bytes of a pass id, as a number that sorts like the text.
     start = F.rpad(F.substring(F.hex(F.encode(F.coalesce("card_id", F.lit("")), "UTF-8")), 1, 14), 14, "0")
     placed = swipes.withColumns({"day": F.unix_date("swipe_date").cast("long"), "pass": F.conv(start, 16, 10).cast("long")})
-    cuts = [i / (1 << SLICE_BITS) for i in range(1, 1 << SLICE_BITS)]
-    bounds = placed.agg(*(F.percentile_approx(c, cuts, 10_000).alias(c) for c in ("day", "pass")))
-    placed = placed.withColumns({f"{c}_cuts": bounds.select(c).scalar() for c in ("day", "pass")})
-    # The slice of a value: how many cuts lie below it.
-    placed = placed.withColumns({c: F.size(F.filter(f"{c}_cuts", _below(c))) for c in ("day", "pass")})
-    bit = lambda name, i, to: F.shiftleft(F.shiftright(name, i).bitwiseAND(F.lit(1)), to)
-    key = sum((bit("day", i, 2 * i + 1) + bit("pass", i, 2 * i) for i in range(SLICE_BITS)), F.lit(0))
-    ranged = placed.withColumn("key", key)
+    shares = [i / (1 << SLICE_BITS) for i in range(1, 1 << SLICE_BITS)]
+    cuts = placed.agg(*(F.percentile_approx(c, shares, 10_000).alias(c) for c in ("day", "pass"))).first()
+    ranged = placed.withColumn("key", F.shiftleft(_slice_bits("day", cuts["day"] or []), 1) + _slice_bits("pass", cuts["pass"] or []))
     order = ["key", "card_id", "swipe_date", "swipe_time"]
     ranged = ranged.repartitionByRange(files, *order) if files else ranged.repartitionByRange(*order)
     return swipe_columns(ranged.sortWithinPartitions(*order))
@@ -62,8 +68,12 @@ def by_day_and_pass(swipes: DataFrame, files: int | None = None) -> DataFrame:
 
 def store_by_day_and_pass(swipes: DataFrame, warehouse: Warehouse, files: int | None = None,
                           table: str = "swipes_by_day_and_pass") -> DataFrame:
-    """One stored table that serves look-ups by day and by pass; returns it."""
-    warehouse.replace(by_day_and_pass(swipes, files), table)
+    """One stored table that serves look-ups by day and by pass; returns it.
+
+    The swipes are staged first, so they are cleaned only once.
+    """
+    with warehouse.staged(swipes, "by-day-and-pass") as staged:
+        warehouse.replace(by_day_and_pass(staged, files), table)
     return warehouse.read(table, schemas.SWIPES)
 
 
