@@ -126,3 +126,12 @@ def test_outings_with_late_rows_and_restarts(spark, scratch):
     # The last batch again, as after a stop before it was noted as finished.
     often.process_batch(spark.createDataFrame(days[3], ARRIVED_ROWS), 3)
     assert {tuple(r) for r in often.sessions(spark).collect()} == want
+
+
+def test_outings_compute_a_batch_once(spark, scratch, counted):
+    # Swipes made up for the test.
+    rows = [(line, 2015, "01-07-15", f"{line % 24}:00:00", "A", "1", f"C{line}", "01-07-15", "", "", "24 Ore", None, dt.datetime(2015, 7, 2)) for line in range(50)]
+    batch, computed = counted(spark.createDataFrame(rows, ARRIVED_ROWS))
+    store = SessionStreamStore(scratch)
+    store.process_batch(batch, 0)
+    assert computed.value == 50 and store.sessions(spark).count() == 50
