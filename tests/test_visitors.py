@@ -123,6 +123,11 @@ def test_routes_against_brute_force(spark, scratch):
     found = routes.frequent_routes(swipes(spark, rows), Warehouse(spark, scratch), one_in=20).collect()
     assert {tuple(r.route): r.pass_count for r in found} == expected and len(found) == len(expected)
     assert max(map(len, expected)) > 2
+    # The same with histories cut into short blocks: no row holds more of a history than a block.
+    cut = Warehouse(spark, f"{scratch}/cut")
+    found = routes.frequent_routes(swipes(spark, rows), cut, one_in=20, block=3).collect()
+    assert {tuple(r.route): r.pass_count for r in found} == expected and len(found) == len(expected)
+    assert max(cut.read(f"routes/{name}").selectExpr(f"max(size({column}))").first()[0] for name, column in (("sequences", "visits"), ("options_1", "rest"))) <= 3
     assert routes.frequent_routes(swipes(spark, rows[:0] + [(None, D(2016, 5, 1), "1:00:00", "A")]), Warehouse(spark, scratch)).count() == 0
 
 
