@@ -93,3 +93,13 @@ def test_batch_questions_filter_days_before_the_shuffle(spark, data_root, name):
     asked = [i for i, sec in ids.get("Filter", []) if "array_contains(Subquery" in sec]
     dedupe = [i for i, sec in ids.get("Exchange", []) if "hashpartitioning(source_year" in sec]
     assert asked and dedupe and max(asked) < min(dedupe)
+
+
+def test_mini_tier_leaves_rows_beyond_the_cut_where_they_are(spark, data_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        plan = _plan(load.mini_rows(jobs.swipe_rows(spark, f"{data_root}/sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

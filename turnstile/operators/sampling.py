@@ -25,10 +25,11 @@ def first_rows_per_group(df: DataFrame, group: str, order_col: str, n: int,
     bucket = F.floor(F.col(order_col) / F.lit(bucket_width)).alias("_bucket")
     with_bucket = df.withColumn("_bucket", bucket)
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    needed = (with_bucket.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-              .where(F.col("_before") < n).select(group, "_bucket"))
-    candidates = with_bucket.join(needed, [group, "_bucket"], "left_semi")
+    last = (with_bucket.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+            .where(F.col("_before") < n).groupBy(F.col(group).alias("_group")).agg(F.max("_bucket").alias("_last")))
+    # One row for each group; sent to all tasks, so that the rows stay where they are.
+    candidates = with_bucket.join(F.broadcast(last), (F.col(group) == F.col("_group")) & (F.col("_bucket") <= F.col("_last")), "left_semi")
     rank = Window.partitionBy(group).orderBy(order_col)
     return (candidates.withColumn("_rank", F.row_number().over(rank))
             .where(F.col("_rank") <= n).drop("_rank", "_bucket"))
