@@ -72,6 +72,16 @@ def test_late_rows_and_replacements(spark, scratch):
     assert counts == {("D", "2015-07-01"): 1, ("C", "2015-07-02"): 1}
 
 
+def test_log_takes_good_rows_as_they_come(spark, scratch):
+    # Rows made up for the test: one swipe sent three times in a batch, the last copy refused.
+    rows = [(i, 2015, "01-07-15", "10:00:00", f"P{i}", "1", "C1", "01-07-15", "", "", kind, None) for i, kind in enumerate(["24 Ore", "24 Ore", "card"])]
+    store = SwipeStreamStore(scratch)
+    store.process_batch(spark.createDataFrame(rows, schemas.SWIPE_ROWS), 0)
+    assert spark.read.parquet(store.swipe_log).count() == 2
+    assert [r.poi_name for r in store.swipes(spark).collect()] == ["P1"]
+    assert [tuple(r)[1:] for r in store.daily_poi_counts(spark).collect()] == [("P1", 1)]
+
+
 def test_stream_jobs_read_the_rows(spark, data_root):
     tables = f"{data_root}/sf0.001"
     want = compare.spark_rows(jobs.swipes(spark, tables))

@@ -7,7 +7,8 @@ own partition (dynamic partition overwrite), so a batch replayed after a
 restart leaves the logs exactly as one run would: no row is lost or applied
 twice. The progress itself is kept in the stream's checkpoint.
 
-* The swipes table is the log with the latest line per swipe key, so a
+* The log holds every good row, re-sent copies included. The swipes table is
+  the log with the latest line per swipe key, so a
   later line replaces a stored swipe and an earlier one arriving late does
   not, whatever the arrival order.
 * The daily counts are kept current incrementally: for the swipe keys of a
@@ -28,8 +29,7 @@ from pyspark.sql import types as T
 
 from turnstile import schemas
 from turnstile.operators.dedupe import keep_latest
-from turnstile.operators.validation import (judge_rows, latest_good_rows, refused_rows,
-                                            swipe_columns)
+from turnstile.operators.validation import is_good, judge_rows, refused_rows, swipe_columns
 
 
 _EPOCH = T.StructField("epoch", T.LongType())
@@ -79,24 +79,15 @@ class SwipeStreamStore:
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """Apply one micro-batch (``foreachBatch`` callback); idempotent per epoch."""
-        spark = batch.sparkSession
         judged = judge_rows(batch)
-        good = latest_good_rows(judged)
+        first = not _exists(batch.sparkSession, self.swipe_log)
+        # Few files per month and batch: rows are regrouped by month before
+        # they are written, and a month with many rows is split over tasks.
+        good = judged.where(is_good()).select("line_no", *schemas.SWIPE_COLUMNS, swipe_month())
+        self._write_epoch(good.hint("rebalance", "swipe_month"), self.swipe_log, epoch_id, ("swipe_month",))
+        self._write_epoch(refused_rows(judged), self.rejected_log, epoch_id)
         if self.keep_counts:
-            # Cached: it feeds both the count deltas and the log. A lost
-            # executor only means the batch's rows are recomputed.
-            good = good.cache()
-        try:
-            if self.keep_counts:
-                self._update_counts(spark, good, epoch_id)
-            # Few files per month and batch: rows are regrouped by month before
-            # they are written, and a month with many rows is split over tasks.
-            by_month = good.withColumn("swipe_month", swipe_month()).hint("rebalance", "swipe_month")
-            self._write_epoch(by_month, self.swipe_log, epoch_id, ("swipe_month",))
-            self._write_epoch(refused_rows(judged), self.rejected_log, epoch_id)
-        finally:
-            if self.keep_counts:
-                good.unpersist()
+            self._update_counts(batch.sparkSession, epoch_id, first)
 
     def _previous_log(self, spark: SparkSession, epoch_id: int,
                       months: Column) -> DataFrame | None:
@@ -119,26 +110,33 @@ class SwipeStreamStore:
         last = counts.where(F.col("epoch") < F.lit(int(epoch_id))).agg(F.max("epoch"))
         return counts.where(F.col("epoch") == last.scalar()).drop("epoch")
 
-    def _update_counts(self, spark: SparkSession, good: DataFrame, epoch_id: int) -> None:
+    def _update_counts(self, spark: SparkSession, epoch_id: int, first: bool) -> None:
+        """Add what the batch changed to the counts; its rows are read back from the log.
+
+        With ``first`` no batch was logged before it.
+        """
         key = schemas.SWIPE_KEY
+        counted = ["line_no", *key, "poi_name"]
+        log = spark.read.schema(SWIPE_LOG).parquet(self.swipe_log).where(F.col("epoch") == F.lit(int(epoch_id)))
+        good = log.select(*counted)
         # The distinct swipe months of the batch (one value per calendar
         # month at most), as a scalar subquery that selects the log partitions.
-        months = good.agg(F.collect_set(swipe_month())).scalar()
-        previous = self._previous_log(spark, epoch_id, months)
+        months = log.agg(F.collect_set("swipe_month")).scalar()
+        previous = None if first else self._previous_log(spark, epoch_id, months)
         if previous is not None:
             touched = good.select(*key).distinct()
             cond = None
             for c in key:
                 part = previous[c].eqNullSafe(touched[c])
                 cond = part if cond is None else cond & part
-            old_winners = keep_latest(previous.join(touched, cond, "left_semi").drop("epoch"),
+            old_winners = keep_latest(previous.join(touched, cond, "left_semi").select(*counted),
                                       key, "line_no")
             new_winners = keep_latest(old_winners.unionByName(good), key, "line_no")
             delta = (new_winners.select("swipe_date", "poi_name", F.lit(1).alias("d"))
                      .unionByName(old_winners.select("swipe_date", "poi_name",
                                                      F.lit(-1).alias("d"))))
         else:
-            delta = good.select("swipe_date", "poi_name", F.lit(1).alias("d"))
+            delta = keep_latest(good, key, "line_no").select("swipe_date", "poi_name", F.lit(1).alias("d"))
         delta = delta.groupBy("swipe_date", "poi_name").agg(F.sum("d").alias("d"))
         prior = self._previous_counts(spark, epoch_id)
         if prior is not None:
