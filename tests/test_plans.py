@@ -69,7 +69,7 @@ def test_no_python_in_plans(spark, data_root, name):
 @pytest.mark.parametrize("name", [
     "daily_accesses_grid", "least_visited_with_zeros_every_day",
     "least_visited_with_zeros", "least_visited", "load_summary", "cards_visiting_both",
-    "poi_pair_covisits"])
+    "poi_pair_covisits", "unnest_cards"])
 def test_swipe_rows_are_read_once(spark, data_root, name):
     # After the run, the adaptive plan shows every scan that executed; a
     # second use of the same shuffle appears as a reused exchange instead.

@@ -53,17 +53,7 @@ def nest_by_card(swipes: DataFrame) -> DataFrame:
                     F.col("_v.card_activation").alias("card_activation"), "swipes"))
 
 
-def with_pass_version(records: DataFrame, swipes: DataFrame) -> DataFrame:
-    """Bounded pass records with the type and activation that the whole pass has in ``nest_by_card``.
-
-    The id is wrapped in a struct, which is never null itself, so a null id is an id like any other.
-    """
-    versions = swipes.groupBy(F.struct("card_id").alias("pass")).agg(F.max(_card_version()).alias("_v"))
-    found = records.drop("card_type", "card_activation").withColumn("pass", F.struct("card_id")).join(versions, "pass")
-    return found.drop("pass").withColumns({"card_type": F.col("_v.card_type"), "card_activation": F.col("_v.card_activation")}).drop("_v")
-
-
-def nest_by_card_month(swipes: DataFrame) -> DataFrame:
+def nest_by_card_month(swipes: DataFrame, whole_pass: bool = False) -> DataFrame:
     """One record per pass and swipe month, so no record grows with a pass's whole history.
 
     (card_id, swipe_year, swipe_month, card_type, card_activation, swipes):
@@ -72,10 +62,18 @@ def nest_by_card_month(swipes: DataFrame) -> DataFrame:
     the greatest (source_year, card_activation, card_type). A pass used
     all year round gets one bounded record per month instead of one record
     holding everything.
+
+    With ``whole_pass`` each record has the type and activation that the pass has in
+    ``nest_by_card``. The swipes are then moved once, by pass, for both the months and that.
     """
-    return (swipes.groupBy("card_id", F.year("swipe_date").alias("swipe_year"),
-                           F.month("swipe_date").alias("swipe_month"))
-            .agg(F.max(_card_version()).alias("_v"), sorted_list(CARD_ELEMENT).alias("swipes"))
+    if whole_pass:
+        swipes = swipes.repartition("card_id")
+    records = (swipes.groupBy("card_id", F.year("swipe_date").alias("swipe_year"),
+                              F.month("swipe_date").alias("swipe_month"))
+               .agg(F.max(_card_version()).alias("_v"), sorted_list(CARD_ELEMENT).alias("swipes")))
+    if whole_pass:
+        records = records.withColumn("_v", F.max("_v").over(Window.partitionBy("card_id")))
+    return (records
             .select("card_id", "swipe_year", "swipe_month",
                     F.col("_v.card_type").alias("card_type"),
                     F.col("_v.card_activation").alias("card_activation"), "swipes"))
