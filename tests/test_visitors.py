@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from turnstile import jobs, schemas
 from turnstile.operators.matching import closest_pairs
-from turnstile.plans import ledger, passes, redelivery, routes, trends
+from turnstile.plans import ledger, load, passes, redelivery, routes, trends
 from turnstile.sources.warehouse import Warehouse
 
 D = dt.date
@@ -161,3 +161,17 @@ def test_ledger_of_uploads(spark):
     arrivals = spark.createDataFrame([(2, 9, at(1)), (4, 9, at(1)), (1, 5, at(2)), (3, 5, at(2)), (5, 7, at(3))], schemas.SWIPE_ARRIVALS)
     found = {r[0]: tuple(r[1:]) for r in ledger.upload_ledger(rows, arrivals).collect()}
     assert found == {9: (2, 1, 1, 0, 0), 5: (2, 0, 0, 1, 1), 7: (1, 0, 1, 0, 0)}
+
+
+def test_uploads_are_judged_once_for_all_stored_tables(spark, scratch, counted):
+    # Swipes and uploads made up for the test: every third row is re-sent with the next line, and the last one never arrives.
+    rows = [(i, 2015 + i % 2, "01-07-15", f"{i // 3}:00:00", f"P{i}", "1", "C1", "01-07-15", "", "", "card" if i % 10 == 0 else "24 Ore", None) for i in range(60)]
+    rows, computed = counted(spark.createDataFrame(rows, schemas.SWIPE_ROWS))
+    arrivals = spark.createDataFrame([(i, i * 7 % 4, dt.datetime(2015, 7, 2, i * 7 % 4)) for i in range(59)], schemas.SWIPE_ARRIVALS)
+    wh = Warehouse(spark, scratch)
+    stored = ledger.store_uploads(rows, arrivals, wh)
+    assert computed.value == 60
+    arrived = load.load(rows.where("line_no < 59"))
+    same = lambda a, b: sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    assert same(load.stored_swipes(wh), arrived.swipes) and same(load.stored_rejected(wh), arrived.rejected)
+    assert stored.agg(F.sum("swipes_added")).first()[0] == arrived.swipes.count()
