@@ -9,6 +9,8 @@ def test_large_tables_get_more_tasks(spark):
     sized = session.sized_session(spark, 100 * session.STORED_TASK_BYTES)
     assert sized.conf.get("spark.sql.shuffle.partitions") == sized.conf.get("spark.sql.files.minPartitionNum") == "100"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    merged = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    assert sized.conf.get(merged) == str(session.MERGED_TASK_BYTES) != spark.conf.get(merged)
     assert sized.sparkContext is spark.sparkContext
 
 
