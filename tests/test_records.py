@@ -1,5 +1,6 @@
 """Stored records: one shuffle to build them, rebuilds of single years, and the attraction lookup."""
 
+import datetime as dt
 import os
 import re
 
@@ -75,3 +76,29 @@ def test_lookup_does_not_change_the_answer(spark, stored, pair):
     lookup = remodel.store_poi_card_lookup(stored[1], stored[0])
     assert compare.spark_rows(questions.cards_visiting_both(stored[1], *pair, lookup)) \
         == compare.spark_rows(questions.cards_visiting_both(stored[1], *pair))
+
+
+def test_question_batch_moves_the_swipes_once(spark, stored, data_root):
+    asked = jobs.visit_questions(spark, f"{data_root}/sf0.001")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        plan = questions.cards_visiting_both_batch(stored[1], asked)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    moved = [line for line in plan.splitlines() if re.search(r"[-+ ] Exchange hashpartitioning", line) and "poi_a" not in line]
+    assert len(moved) == 1 and "hashpartitioning(pass" in moved[0], plan
+
+
+def test_question_batch_with_a_repeated_question_and_a_swipe_without_pass(spark):
+    swipes = spark.createDataFrame(
+        [(card, dt.date(2016, 8, day), "10:00:00", poi) for card, day, poi in
+         [("a", 1, "X"), ("a", 2, "Y"), ("b", 1, "X"), ("b", 1, "Y"), (None, 1, "Y"), (None, 3, "X"), ("c", 1, "X"), ("c", 2, None)]],
+        "card_id string, swipe_date date, swipe_time string, poi_name string")
+    asked = spark.createDataFrame([(1, "both", "X", "Y"), (2, "both", "X", "Y"), (3, "both", "Y", "X"), (4, "both", "X", "X"), (5, "both", "X", None)],
+                                  "question_id long, kind string, poi_a string, poi_b string")
+    got = {(row.question_id, row.card_id): [s.poi_name for s in row.swipes] for row in questions.cards_visiting_both_batch(swipes, asked).collect()}
+    assert got == {(q, card): visits for q in (1, 2, 3) for card, visits in (("a", ["X", "Y"]), (None, ["Y", "X"]))}

@@ -46,27 +46,6 @@ def cards_at_both(spans: DataFrame, poi_a: str, poi_b: str) -> DataFrame:
                                      F.col("last"))).select("card_id")
 
 
-def cards_at_both_per_question(spans: DataFrame, questions: DataFrame) -> DataFrame:
-    """(question_id, card_id) of passes qualifying for each question's (poi_a, poi_b).
-
-    Each question becomes two (attraction, role) rows that are joined to the
-    spans on the attraction name; the join side is the small question batch,
-    so adaptive execution broadcasts it when its measured size allows, and
-    shuffles (splitting hot attractions) otherwise.
-    """
-    roles = questions.select(
-        "question_id",
-        F.explode(F.array(F.struct(F.col("poi_a").alias("poi"), F.lit(True).alias("is_a")),
-                          F.struct(F.col("poi_b").alias("poi"), F.lit(False).alias("is_a"))))
-        .alias("r")).select("question_id", "r.poi", "r.is_a")
-    joined = spans.join(roles, spans["poi_name"] == roles["poi"], "inner")
-    per = (joined.groupBy("question_id", "card_id")
-           .agg(F.bool_or("is_a").alias("has_a"), F.bool_or(~F.col("is_a")).alias("has_b"),
-                F.min("first").alias("first"), F.max("last").alias("last")))
-    return per.where(_qualifies(F.col("has_a"), F.col("has_b"), F.col("first"),
-                                F.col("last"))).select("question_id", "card_id")
-
-
 def card_histories(swipes: DataFrame, card_ids: DataFrame) -> DataFrame:
     """(card_id, swipes) for the given passes: all their swipes, sorted.
 
@@ -80,16 +59,27 @@ def card_histories(swipes: DataFrame, card_ids: DataFrame) -> DataFrame:
             .select("pass.card_id", "swipes"))
 
 
-def histories_per_question(swipes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(question_id, card_id, swipes) for the given (question_id, card_id) pairs.
+def histories_per_question(swipes: DataFrame, questions: DataFrame) -> DataFrame:
+    """(question_id, card_id, swipes) of the passes qualifying for each question's (poi_a, poi_b).
 
-    A pass's questions are gathered first (at most the whole batch), so its
-    history is built once and is not shuffled again to reach them.
+    The swipes are moved once, by pass. Spans, qualifying pairs of attractions and
+    histories all come from what lies there; only the questions are broadcast. Each pair
+    is looked for once, however many questions ask for it, and each history is built once.
     """
-    asked = pairs.groupBy(F.struct("card_id").alias("pass")).agg(F.collect_list("question_id").alias("asked"))
-    chosen = swipes.withColumn("pass", F.struct("card_id")).join(asked, "pass")
-    histories = chosen.groupBy("pass").agg(sorted_list(CARD_ELEMENT).alias("swipes"), F.first("asked").alias("asked"))
-    return histories.select(F.explode("asked").alias("question_id"), "pass.card_id", "swipes")
+    # Structs are never null themselves. A null test of an id or name would be pushed
+    # below the shuffle on one side only, and the two sides would no longer share it.
+    moved = swipes.select(F.struct("card_id").alias("pass"), *CARD_ELEMENT).repartition("pass")
+    spans = moved.groupBy("pass", F.struct("poi_name").alias("poi")).agg(F.min(instant()).alias("first"), F.max(instant()).alias("last"))
+    pairs = questions.select("poi_a", "poi_b").distinct()
+    side = lambda name: F.struct(F.struct(F.col(name).alias("poi_name")).alias("poi"), F.lit(name == "poi_a").alias("is_a"))
+    sides = pairs.select(F.struct("poi_a", "poi_b").alias("pair"), F.explode(F.array(side("poi_a"), side("poi_b"))).alias("side")).select("pair", "side.*")
+    at_both = spans.join(F.broadcast(sides), "poi").groupBy("pass", "pair").agg(
+        F.bool_or("is_a").alias("has_a"), F.bool_or(~F.col("is_a")).alias("has_b"), F.min("first").alias("first"), F.max("last").alias("last")) \
+        .where(_qualifies(F.col("has_a"), F.col("has_b"), F.col("first"), F.col("last")))
+    asked = at_both.groupBy("pass").agg(F.collect_list("pair").alias("pairs"))
+    histories = moved.join(asked, "pass").groupBy("pass").agg(sorted_list(CARD_ELEMENT).alias("swipes"), F.first("pairs").alias("pairs"))
+    return (histories.select("pass.card_id", "swipes", F.explode("pairs").alias("pair")).select("card_id", "swipes", "pair.*")
+            .join(F.broadcast(questions.select("question_id", "poi_a", "poi_b")), ["poi_a", "poi_b"]).select("question_id", "card_id", "swipes"))
 
 
 def cards_listed_at_both(lookup: DataFrame, poi_a: str, poi_b: str) -> DataFrame:

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from turnstile.operators.calendar import (CALENDAR_END, CALENDAR_START, build_calendar,
                                           days_of_month, month_bounds)
 from turnstile.operators.covisits import (card_histories, card_poi_spans, cards_at_both,
-                                          cards_at_both_per_question, cards_listed_at_both,
-                                          histories_per_question)
+                                          cards_listed_at_both, histories_per_question)
 from turnstile.operators.nesting import last_write_swipes
 from turnstile.operators.ties import keep_min_ties
 from turnstile.plans.load import SWIPES_FROM_ROWS_SQL as _SW
@@ -265,18 +264,13 @@ def least_visited_with_zeros_batch(swipes: DataFrame, questions: DataFrame) -> D
 def cards_visiting_both_batch(swipes: DataFrame, questions: DataFrame) -> DataFrame:
     """(question_id, card_id, swipes) for every 'both' question.
 
-    Qualifying passes are found on the per-(pass, attraction) spans, built
-    only from swipes at attractions some question names (a list bounded by
-    the batch); each qualifying pass's history is built once from all its
-    swipes, however many questions it answers, and then attached to its
-    questions.
+    Qualifying passes are found on the per-(pass, attraction) spans. Each one's
+    history is built once from all its swipes, however many questions it answers,
+    and then attached to its questions.
     """
     asked = _questions_of(questions, "both").where(
         F.col("poi_a").isNotNull() & F.col("poi_b").isNotNull())
-    names = asked.select(F.explode(F.array("poi_a", "poi_b")))
-    at_asked = _on_asked(swipes, names, F.col("poi_name"))
-    pairs = cards_at_both_per_question(card_poi_spans(at_asked), asked)
-    return histories_per_question(swipes, pairs)
+    return histories_per_question(swipes, asked)
 
 
 # --- the same results stated in SQL (DuckDB dialect), used to test the jobs ---
