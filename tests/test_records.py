@@ -102,3 +102,8 @@ def test_question_batch_with_a_repeated_question_and_a_swipe_without_pass(spark)
                                   "question_id long, kind string, poi_a string, poi_b string")
     got = {(row.question_id, row.card_id): [s.poi_name for s in row.swipes] for row in questions.cards_visiting_both_batch(swipes, asked).collect()}
     assert got == {(q, card): visits for q in (1, 2, 3) for card, visits in (("a", ["X", "Y"]), (None, ["Y", "X"]))}
+
+
+def test_records_are_sorted_without_a_comparing_expression(stored):
+    plan = nesting.nest_by_poi_month(stored[1])._jdf.queryExecution().optimizedPlan().toString()
+    assert "sort_array(" in plan and "array_sort(" not in plan, plan

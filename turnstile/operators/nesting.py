@@ -31,7 +31,7 @@ def sorted_list(fields: tuple[str, ...]) -> Column:
     in native, code-generated expressions.
     """
     keyed = _sort_key([F.col(f) for f in fields])
-    ordered = F.array_sort(F.collect_list(keyed))
+    ordered = F.sort_array(F.collect_list(keyed))
     return F.transform(ordered, lambda e: _from_sort_key(e, fields))
 
 
